@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dapur.operators import reports
+from dapur.operators import kitchen, reports, views
 from dapur.runtime import configure
 from dapur.sources.tables import PosTables, load_tables
 
@@ -83,3 +83,71 @@ def top_items(spark: SparkSession, location: str) -> DataFrame:
 
 def top_menu(spark: SparkSession, location: str) -> DataFrame:
     return reports.top_menu(_db(spark, location))
+
+
+# --- views ---------------------------------------------------------------------
+
+def list_menu(spark: SparkSession, location: str) -> DataFrame:
+    return views.list_menu(_db(spark, location))
+
+
+def search_menu(spark: SparkSession, location: str) -> DataFrame:
+    return views.search_menu(_db(spark, location))
+
+
+def search_orders(spark: SparkSession, location: str) -> DataFrame:
+    return views.search_orders(_db(spark, location))
+
+
+def group_settings(spark: SparkSession, location: str) -> DataFrame:
+    return views.group_settings(_db(spark, location))
+
+
+def low_stock(spark: SparkSession, location: str) -> DataFrame:
+    return views.low_stock(_db(spark, location))
+
+
+def order_details(spark: SparkSession, location: str) -> DataFrame:
+    return views.order_details(_db(spark, location))
+
+
+def payment_history(spark: SparkSession, location: str) -> DataFrame:
+    return views.payment_history(_db(spark, location))
+
+
+def payment_for_order(spark: SparkSession, location: str) -> DataFrame:
+    return views.payment_for_order(_db(spark, location))
+
+
+def list_orders(spark: SparkSession, location: str) -> DataFrame:
+    return views.list_orders(_db(spark, location))
+
+
+def list_transactions(spark: SparkSession, location: str) -> DataFrame:
+    return views.list_transactions(_db(spark, location))
+
+
+def recent_orders(spark: SparkSession, location: str) -> DataFrame:
+    return views.recent_orders(_db(spark, location))
+
+
+# --- kitchen and floor -----------------------------------------------------------
+
+def kitchen_stats(spark: SparkSession, location: str) -> DataFrame:
+    return kitchen.kitchen_stats(_db(spark, location))
+
+
+def kitchen_orders(spark: SparkSession, location: str) -> DataFrame:
+    return kitchen.kitchen_orders(_db(spark, location))
+
+
+def kitchen_queue(spark: SparkSession, location: str) -> DataFrame:
+    return kitchen.kitchen_queue(_db(spark, location))
+
+
+def table_board(spark: SparkSession, location: str) -> DataFrame:
+    return kitchen.table_board(_db(spark, location))
+
+
+def table_current_order(spark: SparkSession, location: str) -> DataFrame:
+    return kitchen.table_current_order(_db(spark, location))

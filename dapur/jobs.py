@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dapur.operators import kitchen, reports, views
-from dapur.runtime import configure
-from dapur.sources.tables import PosTables, load_tables
+from dapur.operators import audit, changelog, kitchen, reports, views
+from dapur.runtime import configure, work_path
+from dapur.sources import conform
+from dapur.sources.tables import PosTables, load_tables, table_inventory
 
 
 def _db(spark: SparkSession, location: str) -> PosTables:
@@ -151,3 +152,50 @@ def table_board(spark: SparkSession, location: str) -> DataFrame:
 
 def table_current_order(spark: SparkSession, location: str) -> DataFrame:
     return kitchen.table_current_order(_db(spark, location))
+
+
+# --- change log, audits and text ---------------------------------------------------
+
+def current_order_status(spark: SparkSession, location: str) -> DataFrame:
+    return changelog.current_order_status(_db(spark, location))
+
+
+def order_status_as_of(spark: SparkSession, location: str) -> DataFrame:
+    return changelog.order_status_as_of(_db(spark, location))
+
+
+def reconcile_order_totals(spark: SparkSession, location: str) -> DataFrame:
+    return audit.reconcile_order_totals(_db(spark, location))
+
+
+def reconcile_payments(spark: SparkSession, location: str) -> DataFrame:
+    return audit.reconcile_payments(_db(spark, location))
+
+
+def check_constraints(spark: SparkSession, location: str) -> DataFrame:
+    return audit.check_constraints(_db(spark, location))
+
+
+def audit_fields(spark: SparkSession, location: str) -> DataFrame:
+    """Order phone and time flags; the staff contact flags are written beside them."""
+    db = _db(spark, location)
+    audit.audit_staff_contacts(db).write.mode("overwrite").parquet(work_path(spark, "audit", "staff_contacts"))
+    return audit.audit_fields(db)
+
+
+def clean_text(spark: SparkSession, location: str) -> DataFrame:
+    return audit.clean_text(_db(spark, location))
+
+
+def format_report(spark: SparkSession, location: str) -> DataFrame:
+    return audit.format_report(_db(spark, location))
+
+
+def conform_schema(spark: SparkSession, location: str) -> DataFrame:
+    """Conformed orders; the menu is conformed by the same rules in the load job."""
+    return conform.conform_orders(_db(spark, location).pos_orders)
+
+
+def load_pos_tables(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
+    return table_inventory(load_tables(spark, location, strict=True))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dapur.operators import audit, changelog, kitchen, reports, views
+from dapur.operators import audit, changelog, kitchen, lifecycle, ordering, reports, views
+from dapur.operators.batch import BatchChange
 from dapur.runtime import configure, work_path
-from dapur.sources import conform
+from dapur.sources import conform, requests
 from dapur.sources.tables import PosTables, load_tables, table_inventory
 
 
@@ -199,3 +200,60 @@ def conform_schema(spark: SparkSession, location: str) -> DataFrame:
 def load_pos_tables(spark: SparkSession, location: str) -> DataFrame:
     configure(spark)
     return table_inventory(load_tables(spark, location, strict=True))
+
+
+# --- order entry and lifecycle -------------------------------------------------------
+
+def _run_batch(spark: SparkSession, name: str, change: BatchChange) -> DataFrame:
+    """Write a batch change's tables to a fresh shared folder and return its per-request result."""
+    paths = change.write(work_path(spark, name))
+    return spark.read.parquet(paths["result"])
+
+
+def parse_order_requests(spark: SparkSession, location: str) -> DataFrame:
+    return requests.parse_order_requests(_db(spark, location))
+
+
+def merge_cart_lines(spark: SparkSession, location: str) -> DataFrame:
+    return ordering.merge_cart_lines(ordering.accepted_creates(_db(spark, location)))
+
+
+def price_orders(spark: SparkSession, location: str) -> DataFrame:
+    ok = ordering.accepted_creates(_db(spark, location))
+    return ordering.price_orders(ok, ordering.merge_cart_lines(ok))
+
+
+def assign_order_numbers(spark: SparkSession, location: str) -> DataFrame:
+    return ordering.assign_order_numbers(_db(spark, location))
+
+
+def assign_payment_numbers(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.assign_payment_numbers_for_requests(_db(spark, location))
+
+
+def place_orders(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "place_orders", ordering.place_orders(_db(spark, location)))
+
+
+def update_orders(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "update_orders", lifecycle.update_orders(_db(spark, location)))
+
+
+def cancel_orders(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "cancel_orders", lifecycle.cancel_orders(_db(spark, location)))
+
+
+def start_cooking(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "start_cooking", lifecycle.start_cooking(_db(spark, location)))
+
+
+def mark_ready(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "mark_ready", lifecycle.mark_ready(_db(spark, location)))
+
+
+def set_item_status(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "set_item_status", lifecycle.set_item_status(_db(spark, location)))
+
+
+def settle_payments(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "settle_payments", lifecycle.settle_payments(_db(spark, location)))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dapur.operators import audit, changelog, kitchen, lifecycle, ordering, reports, views
+from dapur.operators import audit, catalog, changelog, kitchen, lifecycle, ordering, reports, views
 from dapur.operators.batch import BatchChange
 from dapur.runtime import configure, work_path
-from dapur.sources import conform, requests
+from dapur.sources import conform, menu_csv, requests
 from dapur.sources.tables import PosTables, load_tables, table_inventory
 
 
@@ -257,3 +257,42 @@ def set_item_status(spark: SparkSession, location: str) -> DataFrame:
 
 def settle_payments(spark: SparkSession, location: str) -> DataFrame:
     return _run_batch(spark, "settle_payments", lifecycle.settle_payments(_db(spark, location)))
+
+
+# --- catalog -----------------------------------------------------------------------
+
+def add_menu_items(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "add_menu_items", catalog.add_menu_items(_db(spark, location)))
+
+
+def add_dimension_rows(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "add_dimension_rows", catalog.add_dimension_rows(_db(spark, location)))
+
+
+def patch_dimension(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "patch_dimension", catalog.patch_dimension(_db(spark, location)))
+
+
+def delete_categories(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "delete_categories", catalog.delete_categories(_db(spark, location)))
+
+
+def delete_menu_items(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "delete_menu_items", catalog.delete_menu_items(_db(spark, location)))
+
+
+def delete_tables(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "delete_tables", catalog.delete_tables(_db(spark, location)))
+
+
+def merge_settings(spark: SparkSession, location: str) -> DataFrame:
+    return _run_batch(spark, "merge_settings", catalog.merge_settings(_db(spark, location)))
+
+
+def import_menu_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Parsed upload lines; rejected lines are also written to a quarantine table."""
+    rows = menu_csv.import_menu_csv(_db(spark, location))
+    out = work_path(spark, "import_menu_csv")
+    rows.write.mode("overwrite").parquet(f"{out}/lines")
+    rows.filter(rows.reject_reason.isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/lines")

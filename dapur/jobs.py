@@ -13,7 +13,8 @@ from dapur.operators import audit, catalog, changelog, kitchen, lifecycle, order
 from dapur.operators.batch import BatchChange
 from dapur.runtime import configure, work_path
 from dapur.sources import conform, menu_csv, requests
-from dapur.sources.tables import PosTables, load_tables, table_inventory
+from dapur.sources.tables import PosTables, load_tables, table_inventory, table_path
+from dapur.streaming import changes
 
 
 def _db(spark: SparkSession, location: str) -> PosTables:
@@ -296,3 +297,26 @@ def import_menu_csv(spark: SparkSession, location: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(f"{out}/lines")
     rows.filter(rows.reject_reason.isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/lines")
+
+
+# --- streams over the change log --------------------------------------------------------
+
+def stream_daily_sales(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
+    out = work_path(spark, "stream_daily_sales")
+    daily = changes.run_daily_sales(spark, changes.log_source(location), out)
+    return changes.daily_sales_table(spark, daily)
+
+
+def stream_kitchen_board(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
+    out = work_path(spark, "stream_kitchen_board")
+    state = changes.run_kitchen_board(spark, changes.log_source(location), out)
+    return changes.kitchen_board_table(spark, state)
+
+
+def stream_late_orders(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
+    out = work_path(spark, "stream_late_orders")
+    state = changes.run_late_orders(spark, changes.log_source(location), out)
+    return changes.late_orders_table(spark, state)

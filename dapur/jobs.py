@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dapur.operators import audit, catalog, changelog, kitchen, lifecycle, ordering, reports, views
 from dapur.operators.batch import BatchChange
 from dapur.runtime import configure, work_path
-from dapur.sources import conform, menu_csv, requests
+from dapur.plans import ingest, screens
+from dapur.sources import conform, export, menu_csv, requests
 from dapur.sources.tables import PosTables, load_tables, table_inventory, table_path
 from dapur.streaming import changes
 
@@ -320,3 +321,27 @@ def stream_late_orders(spark: SparkSession, location: str) -> DataFrame:
     out = work_path(spark, "stream_late_orders")
     state = changes.run_late_orders(spark, changes.log_source(location), out)
     return changes.late_orders_table(spark, state)
+
+
+# --- whole requests, exports and loads --------------------------------------------------
+
+def sales_report(spark: SparkSession, location: str) -> DataFrame:
+    return screens.sales_report(_db(spark, location))
+
+
+def dashboard_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return screens.dashboard_refresh(_db(spark, location))
+
+
+def kitchen_board_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return screens.kitchen_board_refresh(_db(spark, location))
+
+
+def export_report_json(spark: SparkSession, location: str) -> DataFrame:
+    path = export.export_report_json(_db(spark, location), work_path(spark, "export_report_json"))
+    return export.read_report_json(spark, path)
+
+
+def ingest_pos_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
+    return ingest.ingest_pos_snapshot(spark, location, work_path(spark, "ingest_pos_snapshot"))

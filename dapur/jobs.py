@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dapur.operators import audit, catalog, changelog, kitchen, lifecycle, ordering, reports, views
 from dapur.operators.batch import BatchChange
 from dapur.runtime import configure, work_path
-from dapur.plans import ingest, screens
+from dapur.plans import ingest, replay, screens
 from dapur.sources import conform, export, menu_csv, requests
 from dapur.sources.tables import PosTables, load_tables, table_inventory, table_path
 from dapur.streaming import changes
@@ -345,3 +345,13 @@ def export_report_json(spark: SparkSession, location: str) -> DataFrame:
 def ingest_pos_snapshot(spark: SparkSession, location: str) -> DataFrame:
     configure(spark)
     return ingest.ingest_pos_snapshot(spark, location, work_path(spark, "ingest_pos_snapshot"))
+
+
+def apply_request_log(spark: SparkSession, location: str) -> DataFrame:
+    """Per-request outcomes of replaying both request logs; the next snapshot is written beside them."""
+    configure(spark)
+    outcomes, snapshot = replay.apply_request_log(_db(spark, location))
+    out = work_path(spark, "apply_request_log")
+    replay.write_snapshot(snapshot, f"{out}/snapshot")
+    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")

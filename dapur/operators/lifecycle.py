@@ -31,8 +31,8 @@ def _with_order_check(requests: DataFrame, db: PosTables) -> DataFrame:
     )
 
 
-def _apply_to_orders(orders: DataFrame, changed: DataFrame) -> DataFrame:
-    """``orders`` with the columns of ``changed`` (keyed by ``id``) replacing stored values."""
+def apply_updates(orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """``orders`` (any table keyed by ``id``) with the columns of ``changed`` replacing stored values."""
     cols = [c for c in changed.columns if c != "id"]
     j = orders.join(changed.withColumnRenamed("id", "_cid").select("_cid", *[F.col(c).alias(f"_n_{c}") for c in cols]),
                     F.col("id") == F.col("_cid"), "left")
@@ -79,7 +79,7 @@ def update_orders(db: PosTables) -> BatchChange:
     changed = result.select(F.col("order_id").alias("id"), *PATCH_FIELDS, "completed_at")
     freed = j.filter(F.col("closed_at").isNotNull()).select("table_id", F.col("closed_at").alias("at"))
     return BatchChange(result, {
-        "pos_orders": _apply_to_orders(db.pos_orders, changed),
+        "pos_orders": apply_updates(db.pos_orders, changed),
         "dining_tables": _free_tables(db, freed),
         "quarantine": reqs.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
     })
@@ -97,7 +97,7 @@ def cancel_orders(db: PosTables) -> BatchChange:
     last = ok.groupBy("order_id").agg(F.max("at").alias("completed_at"))
     changed = last.select(F.col("order_id").alias("id"), F.lit("cancelled").alias("status"), "completed_at")
     return BatchChange(result.drop("at"), {
-        "pos_orders": _apply_to_orders(db.pos_orders, changed),
+        "pos_orders": apply_updates(db.pos_orders, changed),
         "dining_tables": _free_tables(db, ok.select(F.col("freed_table").alias("table_id"), "at")),
         "quarantine": result.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
     })
@@ -148,7 +148,7 @@ def _kitchen_step(db: PosTables, action: str, before: str, after: str, stamp: bo
         for c in line_cols
     ])
     return BatchChange(result.drop("at"), {
-        "pos_orders": _apply_to_orders(db.pos_orders, started),
+        "pos_orders": apply_updates(db.pos_orders, started),
         "pos_order_lines": new_lines,
         "quarantine": result.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
     })
@@ -237,7 +237,7 @@ def settle_payments(db: PosTables) -> BatchChange:
     freed = ok.filter(F.col("_type") == "dine_in").select("table_id", "at")
     return BatchChange(result, {
         "pos_payments": new_payments,
-        "pos_orders": _apply_to_orders(db.pos_orders, completed),
+        "pos_orders": apply_updates(db.pos_orders, completed),
         "dining_tables": _free_tables(db, freed),
         "quarantine": decided.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
     })

@@ -82,6 +82,7 @@ def update_orders(db: PosTables) -> BatchChange:
         "pos_orders": apply_updates(db.pos_orders, changed),
         "dining_tables": _free_tables(db, freed),
         "quarantine": reqs.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
+        "requests": reqs.select("request_id", "order_id", "reject_reason"),
     })
 
 

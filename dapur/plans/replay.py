@@ -69,7 +69,8 @@ def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
     for source, step, op, kinds in STEPS:
         change = op(db)
         if step != "merge_settings":
-            outcomes.append(cut_lineage(_outcomes(step, source, change.result)))
+            per_request = change.tables.get("requests", change.result)
+            outcomes.append(cut_lineage(_outcomes(step, source, per_request)))
         new = {t: cut_lineage(_merge(db[t], change.tables[t], how, t)) for t, how in kinds.items()}
         db = db.replace(**new)
     result = outcomes[0]

@@ -76,34 +76,48 @@ def _rule_rows(table: str, agg_row: DataFrame, rules: list[str]) -> DataFrame:
     )
 
 
-def _scan_rules(table: str, df: DataFrame) -> DataFrame | None:
+def _scan_rules(db: PosTables, table: str) -> DataFrame:
+    """Not-null, enum and foreign-key rules of one table in a single pass.
+
+    Each parent's ids are reduced to distinct keys and left-joined, so a
+    child row is never multiplied; dimension parents are broadcast by the
+    planner, the orders parent is joined on its shuffled id.
+    """
+    df = db[table]
     exprs, names = [], []
     for c in NOT_NULL_COLUMNS.get(table, []):
         names.append(f"not_null:{c}")
-        exprs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(names[-1]))
+        exprs.append(F.count_if(F.col(c).isNull()))
     for c, dom in ENUM_COLUMNS.get(table, {}).items():
         names.append(f"enum:{c}")
-        exprs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*dom)).cast("bigint").alias(names[-1]))
-    if not exprs:
-        return None
-    return _rule_rows(table, df.agg(*exprs), names)
-
-
-def _unique_rule(table: str, df: DataFrame, c: str) -> DataFrame:
-    """Rows whose non-null value of ``c`` also occurs in another row."""
+        exprs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*dom)))
+    for child, c, parent in FOREIGN_KEYS:
+        if child != table:
+            continue
+        keys = db[parent].select(F.col("id").alias(f"_fk_{c}")).distinct().withColumn(f"_hit_{c}", F.lit(True))
+        df = df.join(keys, F.col(c) == F.col(f"_fk_{c}"), "left")
+        names.append(f"orphan:{c}")
+        exprs.append(F.count_if(F.col(c).isNotNull() & F.col(f"_hit_{c}").isNull()))
+    return _rule_rows(table, df.agg(*[e.cast("bigint").alias(n) for e, n in zip(exprs, names)]), names)
+
+
+def _unique_rules(db: PosTables, table: str) -> DataFrame:
+    """Rows whose non-null value of a unique column also occurs in another row.
+
+    All unique columns of the table are checked with one shuffle: each row
+    emits (column, value) pairs that are counted together.
+    """
+    cols = ["id", *UNIQUE_COLUMNS.get(table, [])]
+    pairs = db[table].select(F.explode(F.array(*[
+        F.struct(F.lit(f"unique:{c}").alias("rule"), F.col(c).cast("string").alias("v")) for c in cols
+    ])).alias("p")).select("p.rule", "p.v").filter(F.col("v").isNotNull())
     repeated = (
-        df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
+        pairs.groupBy("rule", "v").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        .groupBy("rule").agg(F.sum("n").alias("violations"))
     )
-    return repeated.select(F.lit(table).alias("table_name"), F.lit(f"unique:{c}").alias("rule"), "violations")
-
-
-def _orphan_rule(db: PosTables, table: str, c: str, parent: str) -> DataFrame:
-    keys = db[parent].select(F.col("id").alias(c)).distinct()
-    orphans = db[table].select(c).filter(F.col(c).isNotNull()).join(keys, c, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(f"orphan:{c}").alias("rule"), "violations"
+    rules = db.spark.createDataFrame([(f"unique:{c}",) for c in cols], "rule string")
+    return rules.join(repeated, "rule", "left").select(
+        F.lit(table).alias("table_name"), "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
     )
 
 
@@ -111,14 +125,8 @@ def check_constraints(db: PosTables) -> DataFrame:
     """One row per (table, rule) with its violation count, zeros included."""
     parts: list[DataFrame] = []
     for table in schemas.SNAPSHOT_TABLES:
-        df = db[table]
-        scanned = _scan_rules(table, df)
-        if scanned is not None:
-            parts.append(scanned)
-        for c in ["id", *UNIQUE_COLUMNS.get(table, [])]:
-            parts.append(_unique_rule(table, df, c))
-    for table, c, parent in FOREIGN_KEYS:
-        parts.append(_orphan_rule(db, table, c, parent))
+        parts.append(_scan_rules(db, table))
+        parts.append(_unique_rules(db, table))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

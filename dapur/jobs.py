@@ -355,3 +355,15 @@ def apply_request_log(spark: SparkSession, location: str) -> DataFrame:
     replay.write_snapshot(snapshot, f"{out}/snapshot")
     outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
     return spark.read.parquet(f"{out}/outcomes")
+
+
+def export_transactions(spark: SparkSession, location: str) -> DataFrame:
+    """June's transactions written as CSV and read back."""
+    path = export.export_transactions_csv(_db(spark, location), work_path(spark, "export_transactions"))
+    return export.read_csv_export(spark, path, export.TRANSACTIONS_CSV)
+
+
+def export_menu_performance(spark: SparkSession, location: str) -> DataFrame:
+    """June's menu performance written as CSV and read back."""
+    path = export.export_menu_performance_csv(_db(spark, location), work_path(spark, "export_menu_performance"))
+    return export.read_csv_export(spark, path, export.MENU_PERFORMANCE_CSV)

@@ -96,3 +96,35 @@ def export_transactions_csv(db: PosTables, path: str, start=None, end=None) -> s
     )
     rows.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
     return path
+
+
+TRANSACTIONS_CSV = T.StructType([
+    T.StructField(n, t) for n, t in [
+        ("Order Number", T.StringType()), ("Date Time", T.StringType()), ("Customer", T.StringType()),
+        ("Type", T.StringType()), ("Status", T.StringType()), ("Subtotal", schemas.MONEY), ("Tax", schemas.MONEY),
+        ("Service", schemas.MONEY), ("Total", schemas.MONEY), ("Table", T.StringType()), ("Cashier", T.StringType()),
+    ]
+])
+
+MENU_PERFORMANCE_CSV = T.StructType([
+    T.StructField("Menu Item", T.StringType()), T.StructField("Category", T.StringType()),
+    T.StructField("Price", schemas.MONEY), T.StructField("Total Sold", T.LongType()),
+    T.StructField("Revenue", schemas.MONEY_SUM),
+])
+
+
+def export_menu_performance_csv(db: PosTables, path: str, start=None, end=None) -> str:
+    """Menu performance of the period as CSV with a header, best sellers first."""
+    from dapur.operators.reports import menu_performance
+
+    rows = menu_performance(db, start, end).orderBy("position").select(
+        F.col("name").alias("Menu Item"), F.col("category").alias("Category"), F.col("price").alias("Price"),
+        F.col("total_sold").alias("Total Sold"), F.col("revenue").alias("Revenue"),
+    )
+    rows.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    return path
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV export back with its declared schema."""
+    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)

@@ -213,10 +213,11 @@ def test_dimension_rows_and_patches(db):
 
 def test_import_menu_csv(db):
     got = {r["line_no"]: r.asDict() for r in menu_csv.import_menu_csv(db).collect()}
+    # Line 6 is empty: it keeps its number but yields no row.
     assert {k: v["reject_reason"] for k, v in got.items()} == {
-        1: None, 2: "missing_name", 3: "bad_price", 4: "unknown_category", 5: "field_count", 6: None}
+        1: None, 2: "missing_name", 3: "bad_price", 4: "unknown_category", 5: "field_count", 7: None}
     assert got[1]["description"] == "Crispy, hot" and got[1]["category_id"] == 1
-    assert (got[6]["name"], got[6]["category_id"], got[6]["price"]) == ('Say "hi"', 2, D("7.50"))
+    assert (got[7]["name"], got[7]["category_id"], got[7]["price"]) == ('Say "hi"', 2, D("7.50"))
 
 
 def test_request_log_replay_accepts_or_rejects_each_request_once(db):

@@ -136,10 +136,10 @@ def check_constraints(db: PosTables) -> DataFrame:
 def reconcile_order_totals(db: PosTables) -> DataFrame:
     """Orders whose subtotal disagrees with their lines or whose total with its parts.
 
-    Lines are shuffled once by order id; de-duplication, the per-order sum
-    and the join with the orders all reuse that partitioning.
+    Repeated lines collapse map-side before the shuffle; the per-order sums
+    then meet the orders in one join on the order id.
     """
-    lines = db.pos_order_lines.select("id", "order_id", "subtotal").repartition("order_id")
+    lines = db.pos_order_lines.select("id", "order_id", "subtotal")
     per_order = dedupe_lines(lines).groupBy("order_id").agg(F.sum("subtotal").alias("line_subtotal"))
     orders = db.pos_orders.select(F.col("id").alias("order_id"), "subtotal", "tax", "service_charge", "total")
     zero = F.lit(0).cast("decimal(10,2)")

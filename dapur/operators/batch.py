@@ -33,11 +33,6 @@ class BatchChange:
         return paths
 
 
-def request_order() -> list:
-    """Requests on one key apply in (at, request_id) order."""
-    return [F.asc("at"), F.asc("request_id")]
-
-
 def first_per_key(requests: DataFrame, key: str) -> DataFrame:
     """Per key, the (at, request_id) of its first request.
 
@@ -60,10 +55,20 @@ def last_at(when) -> F.Column:
     return F.max(F.when(when, F.struct("at", "request_id")))["at"]
 
 
-def rank_within(df: DataFrame, key: str | list[str], order: list) -> F.Column:
-    """1-based rank of each row within its key, by ``order``."""
-    keys = [key] if isinstance(key, str) else key
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def rank_by_time(df: DataFrame, key: str) -> DataFrame:
+    """Add ``rank``: 1-based place of each request within ``key`` by (at, request_id).
+
+    A busy key (one day holding most requests) is never ranked in one task:
+    rows are numbered within each (key, at) instant, and each instant's
+    offset is the running count of earlier instants of the key, computed on
+    the small table of per-instant counts.
+    """
+    per_instant = df.groupBy(key, "at").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_instant.select(key, "at", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(key, "at").orderBy("request_id"))
+    return (df.withColumn("_local", local).join(offsets, [key, "at"], "inner")
+            .withColumn("rank", F.col("_offset") + F.col("_local")).drop("_local", "_offset"))
 
 
 def next_ids(df: DataFrame, existing: DataFrame, id_col: str = "id", offset_col: str = "request_id") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dapur import schemas
 from dapur.functions.expr import dedupe_lines, norm_status
-from dapur.operators.batch import BatchChange, first_per_key, last_value, next_ids, rank_within, request_order
+from dapur.operators.batch import BatchChange, first_per_key, last_value, next_ids
 from dapur.sources.requests import catalog_of, is_json_object, json_field, json_integer
 from dapur.sources.tables import PosTables
 
@@ -240,6 +240,18 @@ def _fold(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
+def _with_first(df: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: 1 for the first request (by at, request_id) of its key, 2 for later ones.
+
+    The first request per key is a grouped minimum, so many requests on one
+    key never gather in one task.
+    """
+    first = first_per_key(df.filter(F.col(key).isNotNull()), key)
+    return df.join(first, key, "left").withColumn(
+        flag, F.when(F.col("request_id") == F.col("_first_request"), 1).otherwise(2)
+    ).drop("_first_request")
+
+
 def add_dimension_rows(db: PosTables) -> BatchChange:
     """Append categories, dining tables and staff from add requests.
 
@@ -274,7 +286,7 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     )
     used = db.dining_tables.select(_fold(F.col("table_number")).alias("_key"), F.lit(True).alias("_used")).distinct()
     tabs = tabs.withColumn("_key", _fold(F.col("table_number"))).join(used, "_key", "left")
-    tabs = tabs.withColumn("_rank", rank_within(tabs, "_key", request_order()))
+    tabs = _with_first(tabs, "_key", "_rank")
     tabs = tabs.withColumn(
         "reject_reason",
         F.when(~F.col("_ok"), F.lit("bad_body"))
@@ -298,7 +310,7 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     for key in ("username", "email"):
         taken = db.staff.select(_fold(F.col(key)).alias(f"_{key}"), F.lit(True).alias(f"_{key}_used")).distinct()
         users = users.withColumn(f"_{key}", _fold(F.col(key))).join(taken, f"_{key}", "left")
-        users = users.withColumn(f"_{key}_rank", rank_within(users, f"_{key}", request_order()))
+        users = _with_first(users, f"_{key}", f"_{key}_rank")
     users = users.withColumn(
         "reject_reason",
         F.when(~F.col("_ok"), F.lit("bad_body"))

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dapur import schemas
-from dapur.operators.batch import BatchChange, next_ids, rank_within, request_order
+from dapur.operators.batch import BatchChange, next_ids, rank_by_time
 from dapur.sources.requests import parse_order_requests
 from dapur.sources.tables import PosTables
 
-# Merged lines per request stay below this, so line ids of one request never overlap another's.
+# Items per request stay below this, so line ids (from an item's place in its request) never overlap.
 MAX_LINES_PER_ORDER = 10_000
 
 
@@ -78,9 +78,9 @@ def price_orders(requests: DataFrame, merged: DataFrame, tax: float | str = "0.1
 
 def _numbered(new: DataFrame, existing_max: DataFrame, prefix: str) -> DataFrame:
     """``prefix-yyyyMMdd-N`` with N continuing from a per-day base, at least four digits."""
-    n = F.coalesce(F.col("base"), F.lit(0)) + rank_within(new, "day", request_order())
+    n = F.coalesce(F.col("base"), F.lit(0)) + F.col("rank")
     return (
-        new.join(existing_max, "day", "left")
+        rank_by_time(new, "day").join(existing_max, "day", "left")
         .select("request_id", F.format_string(f"{prefix}-%s-%04d", F.date_format("day", "yyyyMMdd"),
                                               n.cast("bigint")).alias("number"))
     )
@@ -174,9 +174,8 @@ def place_orders(db: PosTables, tax: float | str = "0.10", service: float | str
     new_lines = (
         merged.join(good.select("request_id", "new_id", "at"), "request_id")
         .crossJoin(line_base)
-        .withColumn("_k", rank_within(merged, "request_id", [F.asc("first_position")]))
         .select(
-            (F.col("_max_line") + F.col("request_id") * MAX_LINES_PER_ORDER + F.col("_k")).alias("id"),
+            (F.col("_max_line") + F.col("request_id") * MAX_LINES_PER_ORDER + F.col("first_position")).alias("id"),
             F.col("new_id").alias("order_id"), "menu_item_id", "quantity", "price",
             (F.col("price") * F.col("quantity")).cast(schemas.MONEY).alias("subtotal"), "notes",
             F.lit("pending").alias("status"), F.lit(None).cast("bigint").alias("prepared_by"),

@@ -152,10 +152,10 @@ def order_details(db: PosTables, ids: Iterable[int] | None = None) -> DataFrame:
     dishes = db.menu_dishes.select(
         F.col("id").alias("menu_item_id"), F.col("name").alias("menu_name"), F.col("price").alias("menu_price")
     )
-    # One shuffle on order_id serves the de-duplication, the nesting and the join with the orders.
+    # Copies collapse in a map-side partial step before any shuffle, so a line repeated many
+    # times never lands whole in one task.
     lines = dedupe_lines(
         lines.select("id", "order_id", "menu_item_id", "quantity", "price", "subtotal", "status", "notes")
-        .repartition("order_id")
     ).join(dishes, "menu_item_id", "inner")
     items = nested_lines(
         lines,

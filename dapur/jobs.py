@@ -182,7 +182,7 @@ def check_constraints(spark: SparkSession, location: str) -> DataFrame:
 def audit_fields(spark: SparkSession, location: str) -> DataFrame:
     """Order phone and time flags; the staff contact flags are written beside them."""
     db = _db(spark, location)
-    audit.audit_staff_contacts(db).write.mode("overwrite").parquet(work_path(spark, "audit", "staff_contacts"))
+    audit.audit_staff_contacts(db).write.mode("errorifexists").parquet(work_path(spark, "audit", "staff_contacts"))
     return audit.audit_fields(db)
 
 
@@ -295,8 +295,8 @@ def import_menu_csv(spark: SparkSession, location: str) -> DataFrame:
     """Parsed upload lines; rejected lines are also written to a quarantine table."""
     rows = menu_csv.import_menu_csv(_db(spark, location))
     out = work_path(spark, "import_menu_csv")
-    rows.write.mode("overwrite").parquet(f"{out}/lines")
-    rows.filter(rows.reject_reason.isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows.write.mode("errorifexists").parquet(f"{out}/lines")
+    rows.filter(rows.reject_reason.isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/lines")
 
 
@@ -353,7 +353,7 @@ def apply_request_log(spark: SparkSession, location: str) -> DataFrame:
     outcomes, snapshot = replay.apply_request_log(_db(spark, location))
     out = work_path(spark, "apply_request_log")
     replay.write_snapshot(snapshot, f"{out}/snapshot")
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
     return spark.read.parquet(f"{out}/outcomes")
 
 

@@ -3,8 +3,9 @@
 A batch change turns a DataFrame of requests into one decision per request
 plus the rows it adds or changes in each table. Every output table derives
 from the same decisions, so a request is accepted or rejected once.
-Writing replaces the batch's output folder, so re-running a batch over the
-same input writes the same rows and never appends them twice.
+Each run writes into its own new folder (an existing folder is an error,
+never overwritten), so re-running a batch over the same input writes the
+same rows again elsewhere and never appends them twice to one table.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ class BatchChange:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
     def write(self, out: str, fmt: str = "parquet") -> dict[str, str]:
-        """Write the result and every output table under ``out``, replacing earlier runs."""
+        """Write the result and every output table under ``out``, which must not exist yet."""
         paths = {}
         for name, df in {"result": self.result, **self.tables}.items():
             path = f"{out.rstrip('/')}/{name}"
-            df.write.mode("overwrite").format(fmt).save(path)
+            df.write.mode("errorifexists").format(fmt).save(path)
             paths[name] = path
         return paths
 

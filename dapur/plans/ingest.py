@@ -6,8 +6,9 @@ written under ``out``. Exact repeated order lines and change-log rows
 collapse; nothing else is dropped. Fact tables are partitioned by the day
 of their event time; a rebalance before each write lets adaptive execution
 split a busy day into several files instead of one oversized task. The
-constraint audit is written beside the tables. Every write replaces its
-folder, so re-running the job on the same input gives the same tables.
+constraint audit is written beside the tables. Each run writes into a new
+``out`` folder (an existing one is an error, never overwritten), and the
+same input always gives the same tables.
 """
 
 from __future__ import annotations
@@ -53,9 +54,9 @@ def write_curated(df: DataFrame, path: str, table: str) -> None:
     if table in DAY_COLUMN:
         day = F.to_date(DAY_COLUMN[table])
         df = df.withColumn("day", day).hint("rebalance", "day")
-        df.write.mode("overwrite").partitionBy("day").parquet(path)
+        df.write.mode("errorifexists").partitionBy("day").parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
 
 
 def ingest_pos_snapshot(spark: SparkSession, location: str, out: str, fmt: str = "parquet") -> DataFrame:
@@ -68,7 +69,7 @@ def ingest_pos_snapshot(spark: SparkSession, location: str, out: str, fmt: str =
         rows_in = db[table].count()
         rows_out = spark.read.parquet(path).count()
         counts.append((table, rows_in, rows_out, rows_in - rows_out))
-    check_constraints(db).write.mode("overwrite").parquet(f"{out.rstrip('/')}/_constraint_audit")
+    check_constraints(db).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_constraint_audit")
     return spark.createDataFrame(
         counts, "table_name string, rows_in bigint, rows_out bigint, duplicates_removed bigint"
     )

@@ -80,6 +80,6 @@ def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
 
 
 def write_snapshot(db: PosTables, out: str) -> None:
-    """Write the nine snapshot tables under ``out``, replacing earlier runs."""
+    """Write the nine snapshot tables under ``out``, which must not exist yet."""
     for table in schemas.SNAPSHOT_TABLES:
-        db[table].write.mode("overwrite").parquet(f"{out.rstrip('/')}/{table}")
+        db[table].write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{table}")

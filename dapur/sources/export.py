@@ -66,8 +66,8 @@ def orders_for_export(db: PosTables, start=None, end=None) -> DataFrame:
 
 
 def export_report_json(db: PosTables, path: str, start=None, end=None) -> str:
-    """Write the period's orders as JSON lines under ``path`` (replacing it); returns the path."""
-    (orders_for_export(db, start, end).write.mode("overwrite")
+    """Write the period's orders as JSON lines into the new folder ``path``; returns the path."""
+    (orders_for_export(db, start, end).write.mode("errorifexists")
      .option("timestampNTZFormat", TIME_FORMAT).option("encoding", "UTF-8").json(path))
     return path
 
@@ -94,7 +94,7 @@ def export_transactions_csv(db: PosTables, path: str, start=None, end=None) -> s
             F.col("service_charge").alias("Service"), F.col("total").alias("Total"), "Table", "Cashier",
         )
     )
-    rows.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    rows.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
     return path
 
 
@@ -121,7 +121,7 @@ def export_menu_performance_csv(db: PosTables, path: str, start=None, end=None)
         F.col("name").alias("Menu Item"), F.col("category").alias("Category"), F.col("price").alias("Price"),
         F.col("total_sold").alias("Total Sold"), F.col("revenue").alias("Revenue"),
     )
-    rows.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    rows.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
     return path
 
 

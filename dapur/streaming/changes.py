@@ -1,18 +1,20 @@
 """Structured Streaming jobs over the order change log.
 
 The change log arrives as Parquet files, out of order and with repeats.
-Each job keeps a table of the latest known state per order, partitioned by
-the order's creation day and a hash bucket of its id. Every micro-batch:
-
-1. reduces its rows to the highest version per order,
-2. merges them with the stored rows of the partitions it touches (an order's
-   creation day never changes, so it always lives in one partition),
-3. cuts the lineage with a reliable checkpoint and overwrites exactly those
-   partitions.
-
-Merging keeps the highest version, so replaying a batch after a failure or a
-restart writes the same rows again: the output never double counts. Progress
-lives in the query checkpoint, and a restarted query resumes from it.
+Each job keeps a log-structured state table: every micro-batch appends, for
+each order it touched, that batch's highest version, partitioned by the
+order's creation day and the batch id. The current state of an order is
+its highest version over all appended rows, so:
+
+- a version arriving after a higher one never wins,
+- a batch replayed after a failure appends rows equal to those already
+  there, which changes no result (nothing is ever double counted),
+- nothing is ever overwritten or deleted.
+
+Derived tables (the daily sales) are recomputed per touched day from the
+state rows of that day and appended with the batch id; readers take each
+day's row from its latest batch. Progress lives in the query checkpoint and
+a restarted query resumes from it.
 """
 
 from __future__ import annotations
@@ -20,23 +22,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from dapur import schemas
-from dapur.runtime import checkpoint_root, cut_lineage
+from dapur.runtime import checkpoint_root
 
 STATE_FIELDS = ["version", "status", "total", "created_at", "changed_at"]
-DEFAULT_BUCKETS = 1
-
-
-def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log as a file stream with its declared schema."""
-    reader = spark.readStream.schema(schemas.ORDER_CHANGES).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader.load(source)
 
 
 def log_source(location: str, name: str = "order_changes") -> str:
@@ -47,6 +40,14 @@ def log_source(location: str, name: str = "order_changes") -> str:
     return f"{location.rstrip('/')}/{name}*.parquet"
 
 
+def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change log as a file stream with its declared schema."""
+    reader = spark.readStream.schema(schemas.ORDER_CHANGES).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return reader.load(source)
+
+
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -54,52 +55,43 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
-
-
-def _latest(df: DataFrame) -> DataFrame:
+def latest_per_order(df: DataFrame) -> DataFrame:
+    """The highest version per order (exact repeats and older versions fall away)."""
     return df.groupBy("order_id").agg(F.max(F.struct(*STATE_FIELDS)).alias("s")).select(
         "order_id", *[F.col(f"s.{c}").alias(c) for c in STATE_FIELDS]
     )
 
 
 @dataclass
-class LatestStateSink:
-    """Keeps ``state_path`` holding the highest version per order seen so far.
+class StateLog:
+    """Appends each micro-batch's highest version per touched order to ``state_path``.
 
     ``keep`` optionally restricts which change rows count (e.g. only those
-    that happened before an order's lateness deadline); ``after_merge`` is
-    called with the merged rows of the touched partitions.
+    that happened by an order's lateness deadline); ``after_append`` is
+    called with the touched days and the batch id.
     """
 
     state_path: str
-    buckets: int = DEFAULT_BUCKETS
     keep: Callable[[DataFrame], Column] | None = None
-    after_merge: Callable[[DataFrame, int], None] | None = None
+    after_append: Callable[[DataFrame, int], None] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if self.keep is not None:
             batch = batch.filter(self.keep(batch))
-        latest = _latest(batch).withColumns({
-            "day": F.to_date("created_at"),
-            "bucket": F.pmod(F.hash("order_id"), F.lit(self.buckets)),
-        })
-        touched = latest.select("day", "bucket").distinct()
-        merged = latest
-        stored = _read_if_exists(spark, self.state_path)
-        if stored is not None:
-            merged = stored.join(touched, ["day", "bucket"], "left_semi").unionByName(latest)
-        merged = _latest(merged).withColumns({
-            "day": F.to_date("created_at"),
-            "bucket": F.pmod(F.hash("order_id"), F.lit(self.buckets)),
-        })
-        merged = cut_lineage(merged)
-        _overwrite_partitions(merged, self.state_path, "day", "bucket")
-        if self.after_merge is not None:
-            self.after_merge(touched, batch_id)
+        latest = latest_per_order(batch).withColumns(
+            {"day": F.to_date("created_at"), "batch": F.lit(int(batch_id))}
+        )
+        latest.write.mode("append").partitionBy("day", "batch").parquet(self.state_path)
+        if self.after_append is not None:
+            self.after_append(latest.select("day").distinct(), batch_id)
+
+
+def current_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """One row per order: its highest version over every appended batch."""
+    rows = _read_if_exists(spark, state_path)
+    if rows is None:
+        return spark.createDataFrame([], schemas.ORDER_CHANGES).drop("received_at")
+    return latest_per_order(rows)
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -116,47 +108,48 @@ def _stream_paths(spark: SparkSession, out: str) -> tuple[str, str]:
 
 
 def run_kitchen_board(spark: SparkSession, source: str, out: str,
-                      max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Keep ``out/state`` as the current version of every order; returns the state path."""
+                      max_files_per_trigger: int | None = None) -> str:
+    """Keep ``out/state`` current for every order; returns the state path."""
     state, ckpt = _stream_paths(spark, out)
-    _run(read_change_stream(spark, source, max_files_per_trigger), LatestStateSink(state, buckets), ckpt)
+    _run(read_change_stream(spark, source, max_files_per_trigger), StateLog(state), ckpt)
     return state
 
 
 def kitchen_board_table(spark: SparkSession, state: str) -> DataFrame:
-    """The upserted board: one row per order with its highest version."""
-    return spark.read.parquet(state).select("order_id", "version", "status", "total", "created_at", "changed_at")
+    """The board: one row per order with the values of its highest version."""
+    return current_state(spark, state).select("order_id", "version", "status", "total", "created_at", "changed_at")
 
 
 def run_daily_sales(spark: SparkSession, source: str, out: str,
-                    max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> str:
+                    max_files_per_trigger: int | None = None) -> str:
     """Keep ``out/daily`` current: per creation day, orders not cancelled and their revenue.
 
-    After each batch the touched days are recomputed from the state table
-    and overwritten; a day whose orders were all cancelled is written with
-    zero so that it disappears from the result.
+    After each batch the touched days are recomputed from the state rows of
+    those days (all batches so far) and appended under the batch id; a day
+    whose orders were all cancelled gets a zero row, so it drops out.
     """
     state, ckpt = _stream_paths(spark, out)
     daily = f"{out.rstrip('/')}/daily"
 
-    def refresh(touched: DataFrame, batch_id: int) -> None:
-        days = touched.select("day").distinct()
+    def refresh(days: DataFrame, batch_id: int) -> None:
         rows = spark.read.parquet(state).join(days, "day", "left_semi")
         sold = F.lower(F.trim("status")) != "cancelled"
-        per_day = rows.groupBy("day").agg(
+        per_day = latest_per_order(rows).groupBy(F.to_date("created_at").alias("day")).agg(
             F.count_if(sold).cast("bigint").alias("orders"),
             F.coalesce(F.sum(F.when(sold, F.col("total"))), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
         )
-        _overwrite_partitions(cut_lineage(per_day), daily, "day")
+        per_day.withColumn("batch", F.lit(int(batch_id))).write.mode("append").parquet(daily)
 
-    sink = LatestStateSink(state, buckets, after_merge=refresh)
-    _run(read_change_stream(spark, source, max_files_per_trigger), sink, ckpt)
+    _run(read_change_stream(spark, source, max_files_per_trigger), StateLog(state, after_append=refresh), ckpt)
     return daily
 
 
 def daily_sales_table(spark: SparkSession, daily: str) -> DataFrame:
-    return (spark.read.parquet(daily).filter(F.col("orders") > 0)
-            .select(F.col("day").alias("date"), "orders", "revenue").orderBy("date"))
+    """Each day's row from its latest batch, days without sold orders left out."""
+    rows = spark.read.parquet(daily)
+    latest = rows.groupBy("day").agg(F.max(F.struct("batch", "orders", "revenue")).alias("r"))
+    return (latest.select(F.col("day").alias("date"), "r.orders", "r.revenue")
+            .filter(F.col("orders") > 0).orderBy("date"))
 
 
 def late_deadline(minutes: int) -> Column:
@@ -165,7 +158,7 @@ def late_deadline(minutes: int) -> Column:
 
 
 def run_late_orders(spark: SparkSession, source: str, out: str, minutes: int = 30,
-                    max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> str:
+                    max_files_per_trigger: int | None = None) -> str:
     """Keep ``out/state`` as each order's state at its lateness deadline.
 
     Only changes that happened by the deadline count, so a change arriving
@@ -173,13 +166,14 @@ def run_late_orders(spark: SparkSession, source: str, out: str, minutes: int = 3
     one alert row.
     """
     state, ckpt = _stream_paths(spark, out)
-    sink = LatestStateSink(state, buckets, keep=lambda df: df["changed_at"] <= late_deadline(minutes))
+    sink = StateLog(state, keep=lambda df: df["changed_at"] <= late_deadline(minutes))
     _run(read_change_stream(spark, source, max_files_per_trigger), sink, ckpt)
     return state
 
 
 def late_orders_table(spark: SparkSession, state: str, minutes: int = 30) -> DataFrame:
-    rows = spark.read.parquet(state)
+    """One alert per order whose state at its deadline is pending or preparing."""
+    rows = current_state(spark, state)
     return rows.filter(F.lower(F.trim("status")).isin(*schemas.OPEN_FOR_KITCHEN)).select(
         "order_id", "created_at", late_deadline(minutes).alias("late_at"), F.col("status").alias("status_at_late")
     )

@@ -195,8 +195,10 @@ def format_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, location: str) -> DataFrame:
-    """Conformed orders; the menu is conformed by the same rules in the load job."""
-    return conform.conform_orders(_db(spark, location).pos_orders)
+    """Conformed orders, accepting the old creator column; the menu is conformed by the same
+    rules in the load job."""
+    configure(spark)
+    return conform.conform_orders(conform.read_with_old_names(spark, location, "pos_orders"))
 
 
 def load_pos_tables(spark: SparkSession, location: str) -> DataFrame:

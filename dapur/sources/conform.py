@@ -8,12 +8,13 @@ unknown enum values so that the constraint audit can report them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dapur import schemas
 from dapur.functions.expr import norm_enum
+from dapur.sources.tables import table_path
 
 # Old column name -> current column name, per table.
 RENAMED = {
@@ -53,7 +54,10 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     for old, new in RENAMED.get(table, {}).items():
         if old in present and new not in present:
             df = df.withColumnRenamed(old, new)
-            present = set(df.columns)
+        elif old in present:
+            dtype = declared[new].dataType
+            df = df.withColumn(new, F.coalesce(F.col(new).cast(dtype), F.col(old).cast(dtype)))
+    present = set(df.columns)
     defaults = DEFAULTS.get(table, {})
     enums = set(ENUMS.get(table, []))
     cols = []
@@ -77,3 +81,15 @@ def conform_orders(df: DataFrame) -> DataFrame:
 
 def conform_dishes(df: DataFrame) -> DataFrame:
     return conform(df, "menu_dishes")
+
+
+def read_with_old_names(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read ``table`` with its declared schema plus the old names of renamed columns.
+
+    Old columns absent from the files read as null, so one reader serves
+    both old and current layouts.
+    """
+    declared: T.StructType = schemas.ALL_TABLES[table]
+    extra = [T.StructField(old, declared[new].dataType, True) for old, new in RENAMED.get(table, {}).items()]
+    schema = T.StructType(declared.fields + extra)
+    return spark.read.schema(schema).format(fmt).load(table_path(location, table, fmt))

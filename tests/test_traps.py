@@ -186,3 +186,24 @@ def test_check_constraints_counts_duplicates_and_enums(db):
     assert got[("menu_dishes", "enum:spicy_level")] == 1
     assert got[("pos_payments", "enum:payment_method")] == 1
     assert got[("menu_dishes", "orphan:category_id")] == 0
+
+
+def test_conform_accepts_old_names_and_is_idempotent(spark):
+    from dapur.sources.conform import conform
+
+    # Made-up rows in an old layout: creator stored as user_id, no updated_at, dirty enums.
+    old = spark.createDataFrame(
+        [(1, "ORD-1", 7, " Dine In", None, None, None), (2, "ORD-2", 8, None, "COMPLETED ", 5.5, 1.0)],
+        "id bigint, order_number string, user_id bigint, order_type string, status string, "
+        "discount double, service_charge double",
+    )
+    once = conform(old, "pos_orders")
+    rows = {r["id"]: r for r in once.collect()}
+    assert (rows[1]["created_by"], rows[1]["order_type"], rows[1]["status"]) == (7, "dine_in", "pending")
+    assert (rows[2]["status"], rows[2]["discount"], rows[1]["service_charge"]) == ("completed", D("5.50"), D("0.00"))
+    assert sorted(map(tuple, conform(once, "pos_orders").collect())) == sorted(map(tuple, once.collect()))
+    dishes = {r["id"]: r for r in conform(spark.createDataFrame(
+        [(1, None, " Very Hot"), (2, False, None)], "id bigint, is_available boolean, spicy_level string"),
+        "menu_dishes").collect()}
+    assert (dishes[1]["is_available"], dishes[1]["spicy_level"]) == (True, "very_hot")
+    assert (dishes[2]["is_available"], dishes[2]["spicy_level"]) == (False, "none")

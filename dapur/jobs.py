@@ -369,3 +369,15 @@ def export_menu_performance(spark: SparkSession, location: str) -> DataFrame:
     """June's menu performance written as CSV and read back."""
     path = export.export_menu_performance_csv(_db(spark, location), work_path(spark, "export_menu_performance"))
     return export.read_csv_export(spark, path, export.MENU_PERFORMANCE_CSV)
+
+
+def payment_mix(spark: SparkSession, location: str) -> DataFrame:
+    return reports.payment_mix(_db(spark, location))
+
+
+def hourly_sales(spark: SparkSession, location: str) -> DataFrame:
+    return reports.hourly_sales(_db(spark, location))
+
+
+def cashier_performance(spark: SparkSession, location: str) -> DataFrame:
+    return reports.cashier_performance(_db(spark, location))

@@ -320,3 +320,45 @@ __all__ = [
     "orders_by_status", "recent_sales", "sales_kpis", "sales_summary", "sales_trend",
     "sold_lines", "table_occupancy", "top_items", "top_menu",
 ]
+
+
+def payment_mix(db: PosTables, start=None, end=None) -> DataFrame:
+    """Completed payments per day and payment method: count and amount taken."""
+    s, e = _period(start, end)
+    pays = db.pos_payments.filter(in_period("created_at", s, e) & (norm_status("payment_status") == "completed"))
+    return (
+        pays.groupBy(F.to_date("created_at").alias("date"), norm_enum("payment_method").alias("payment_method"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("payments"), sum_money("amount").alias("amount"))
+        .orderBy("date", "payment_method")
+    )
+
+
+def hourly_sales(db: PosTables, start=None, end=None) -> DataFrame:
+    """Sold orders, revenue and average ticket per hour of the day over the period (the peaks)."""
+    s, e = _period(start, end)
+    orders = db.pos_orders.filter(in_period("created_at", s, e) & is_sold())
+    per_hour = orders.groupBy(F.hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"), sum_money("total").alias("revenue"),
+    )
+    return per_hour.select(
+        "hour", "orders", "revenue",
+        F.round(F.col("revenue") / F.col("orders"), 2).cast("decimal(20,2)").alias("average_ticket"),
+    ).orderBy("hour")
+
+
+def cashier_performance(db: PosTables, start=None, end=None) -> DataFrame:
+    """Sold orders, revenue and average ticket per staff member who took them; unknown creators kept."""
+    s, e = _period(start, end)
+    orders = db.pos_orders.filter(in_period("created_at", s, e) & is_sold())
+    per_staff = orders.groupBy("created_by").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"), sum_money("total").alias("revenue"),
+    )
+    staff = db.staff.select(F.col("id").alias("created_by"), "full_name", "role")
+    return (
+        per_staff.join(staff, "created_by", "left")
+        .select(
+            F.col("created_by").alias("staff_id"), "full_name", "role", "orders", "revenue",
+            F.round(F.col("revenue") / F.col("orders"), 2).cast("decimal(20,2)").alias("average_ticket"),
+        )
+        .orderBy(F.desc("revenue"), "staff_id")
+    )

@@ -118,25 +118,59 @@ def assign_payment_numbers(db: PosTables, new: DataFrame) -> DataFrame:
     return _numbered(new, existing, "PAY").withColumnRenamed("number", "payment_number")
 
 
+def known_as_of(keys: DataFrame, key: str, snapshot_ids: DataFrame, events: DataFrame | None,
+                kind: str) -> DataFrame:
+    """Whether each (request, ``key``) refers to a row that existed at the request's ``at``.
+
+    ``snapshot_ids`` holds the ids present before any event. ``events``
+    (kind, key, at, exists) are later additions and deletions; the latest
+    event at or before the request decides, else the snapshot does. Events
+    per key are few, so the equi-join on the key with a time condition stays
+    small, and the latest event is a grouped max.
+    """
+    base = keys.join(snapshot_ids.select(F.col("id").alias(key), F.lit(True).alias("_in_snapshot")), key, "left")
+    if events is None:
+        return base.select("request_id", key, F.coalesce("_in_snapshot", F.lit(False)).alias("_known"))
+    ev = events.filter(F.col("kind") == kind).select(
+        F.col("key").alias("_ev_key"), F.col("at").alias("_ev_at"), F.col("exists").alias("_ev_exists")
+    )
+    cand = base.join(ev, (F.col(key) == F.col("_ev_key")) & (F.col("_ev_at") <= F.col("at")), "left")
+    last = cand.groupBy("request_id", key).agg(
+        F.max(F.when(F.col("_ev_at").isNotNull(), F.struct("_ev_at", "_ev_exists"))).alias("_last"),
+        F.max("_in_snapshot").alias("_in_snapshot"),
+    )
+    return last.select(
+        "request_id", key,
+        F.coalesce(F.col("_last._ev_exists"), F.col("_in_snapshot"), F.lit(False)).alias("_known"),
+    )
+
+
 def place_orders(db: PosTables, tax: float | str = "0.10", service: float | str = "0.05",
-                 default_creator: int = 1) -> BatchChange:
+                 default_creator: int = 1, catalog_events: DataFrame | None = None) -> BatchChange:
     """Validate, merge, price and number new-order requests and build the appended rows.
 
     One bad line rejects its whole order. Outputs: ``pos_orders`` and
     ``pos_order_lines`` (appended rows), ``dining_tables`` (tables set
     occupied) and ``quarantine`` (rejected requests with their reason).
+
+    With ``catalog_events`` (kind ``dish`` or ``table``, key, at, exists),
+    dishes and tables are checked as they stood at each request's time on
+    top of the snapshot in ``db``, as when replaying a day's log.
     """
     parsed = parse_order_requests(db)
     ok = parsed.filter(F.col("reject_reason").isNull())
     merged = merge_cart_lines(ok)
-    dishes = db.menu_dishes.select(F.col("id").alias("menu_item_id"), F.lit(True).alias("_dish"))
+    dish_keys = merged.select("request_id", "menu_item_id").join(ok.select("request_id", "at"), "request_id")
     unknown_dish = (
-        merged.join(dishes, "menu_item_id", "left")
+        known_as_of(dish_keys, "menu_item_id", db.menu_dishes, catalog_events, "dish")
         .groupBy("request_id")
-        .agg(F.count_if(F.col("_dish").isNull()).alias("_unknown"), F.count(F.lit(1)).alias("_lines"))
+        .agg(F.count_if(~F.col("_known")).alias("_unknown"), F.count(F.lit(1)).alias("_lines"))
+    )
+    table_keys = ok.filter(F.col("table_id").isNotNull()).select("request_id", "table_id", "at")
+    tables = known_as_of(table_keys, "table_id", db.dining_tables, catalog_events, "table").select(
+        "request_id", F.when(F.col("_known"), F.lit(True)).alias("_table")
     )
-    tables = db.dining_tables.select(F.col("id").alias("table_id"), F.lit(True).alias("_table"))
-    checked = parsed.join(unknown_dish, "request_id", "left").join(tables, "table_id", "left")
+    checked = parsed.join(unknown_dish, "request_id", "left").join(tables, "request_id", "left")
     reason = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(~F.col("order_type").isin(*schemas.ORDER_TYPES), F.lit("bad_order_type"))

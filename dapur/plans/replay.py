@@ -1,10 +1,13 @@
 """Replay a day's request log against a snapshot, producing the next snapshot.
 
-Requests are applied family by family, in the order the restaurant's day
-needs them: new dimension rows, new dishes, patches, deletions and
-settings first, then new orders, order patches, cancellations, kitchen
-steps, line statuses and payments. Within a family every key sees its
-requests in (at, request_id) order. Each step's changed tables are
+Requests are applied family by family: new dimension rows, new dishes,
+patches, deletions and settings first, then new orders, order patches,
+cancellations, kitchen steps, line statuses and payments. Within a family
+every key sees its requests in (at, request_id) order. Across the two
+logs, new orders see the catalog as it stood at their own time: dish and
+table existence is resolved with an as-of join on the catalog's additions
+and deletions, and a dish or table deleted later still cascades to the
+new orders' lines and table references. Each step's changed tables are
 materialised in the shared checkpoint folder before the next step reads
 them, so the plan stays short and a lost executor only repeats one step.
 """
@@ -63,11 +66,53 @@ def _outcomes(step: str, source: str, result: DataFrame) -> DataFrame:
                          rid.alias("request_id"), reason.alias("reject_reason"))
 
 
+def _catalog_events(db: PosTables, changes: dict[str, BatchChange]) -> DataFrame:
+    """Additions and deletions of dishes and tables with the time of their request."""
+    at = db.catalog_requests.select("request_id", "at")
+
+    def deleted(step: str, col: str, kind: str) -> DataFrame:
+        rows = changes[step].result.filter(F.col("reject_reason").isNull()).join(at, "request_id")
+        return rows.select(F.lit(kind).alias("kind"), F.col(col).alias("key"), "at", F.lit(False).alias("exists"))
+
+    def added(step: str, table: str, kind: str) -> DataFrame:
+        rows = changes[step].tables[table]
+        return rows.select(F.lit(kind).alias("kind"), F.col("id").alias("key"), F.col("created_at").alias("at"),
+                           F.lit(True).alias("exists"))
+
+    return (added("add_menu_items", "menu_dishes", "dish")
+            .unionByName(added("add_dimension_rows", "dining_tables", "table"))
+            .unionByName(deleted("delete_menu_items", "dish_id", "dish"))
+            .unionByName(deleted("delete_tables", "table_id", "table")))
+
+
 def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
-    """Apply every request of the logs; returns the per-request outcomes and the next snapshot."""
-    outcomes = []
+    """Apply every request of the logs; returns the per-request outcomes and the next snapshot.
+
+    New orders are checked against the dishes and tables as they stood at
+    each request's time (an as-of join on the catalog's additions and
+    deletions), and the cascades of later deletions are applied to the
+    orders and lines they create.
+    """
+    before = db
+    outcomes, changes = [], {}
     for source, step, op, kinds in STEPS:
-        change = op(db)
+        if step == "place_orders":
+            events = cut_lineage(_catalog_events(before, changes))
+            placing = db.replace(menu_dishes=before.menu_dishes, dining_tables=before.dining_tables)
+            change = ordering.place_orders(placing, catalog_events=events)
+            change.tables["pos_order_lines"] = change.tables["pos_order_lines"].join(
+                db.menu_dishes.select(F.col("id").alias("menu_item_id")), "menu_item_id", "left_semi")
+            gone = F.col("_table_id").isNull() & F.col("table_id").isNotNull()
+            change.tables["pos_orders"] = (
+                change.tables["pos_orders"]
+                .join(db.dining_tables.select(F.col("id").alias("_table_id")),
+                      F.col("table_id") == F.col("_table_id"), "left")
+                .withColumn("table_id", F.when(gone, F.lit(None).cast("bigint")).otherwise(F.col("table_id")))
+                .drop("_table_id")
+            )
+        else:
+            change = op(db)
+        changes[step] = change
         if step != "merge_settings":
             per_request = change.tables.get("requests", change.result)
             outcomes.append(cut_lineage(_outcomes(step, source, per_request)))

@@ -225,7 +225,11 @@ def test_request_log_replay_accepts_or_rejects_each_request_once(db):
     rows = outcomes.collect()
     order_ids = sorted(r["request_id"] for r in rows if r["source"] == "order")
     assert order_ids == sorted(a[0] for a in ACTIONS)
-    # Catalog requests apply first: dish 3 is deleted, so request 1 (which orders it) is refused.
+    # Request 1 (12:00) orders dish 3 before its deletion at 13:11, so it is placed; the deletion
+    # then cascades to its new line for dish 3. Table 2 is deleted at 13:10 and request 1 sat there.
     placed = {r["request_id"]: r["reject_reason"] for r in rows if r["step"] == "place_orders"}
-    assert placed[1] == "unknown_dish" and placed[8] is None
-    assert snapshot.pos_orders.count() == 7 + 1
+    assert placed[1] is None and placed[8] is None
+    assert snapshot.pos_orders.count() == 7 + 2
+    new_order = [r for r in snapshot.pos_orders.collect() if r["id"] > 7 and r["order_type"] == "dine_in"][0]
+    assert new_order["table_id"] is None
+    assert {r["menu_item_id"] for r in snapshot.pos_order_lines.collect() if r["order_id"] == new_order["id"]} == {1}

@@ -50,13 +50,14 @@ def curated(db: PosTables, table: str) -> DataFrame:
     return df
 
 
-def write_curated(df: DataFrame, path: str, table: str) -> None:
+def write_curated(df: DataFrame, path: str, table: str) -> DataFrame:
+    """Write one curated table; returns the written rows read back with their schema."""
     if table in DAY_COLUMN:
-        day = F.to_date(DAY_COLUMN[table])
-        df = df.withColumn("day", day).hint("rebalance", "day")
-        df.write.mode("errorifexists").partitionBy("day").parquet(path)
+        df = df.withColumn("day", F.to_date(DAY_COLUMN[table]))
+        df.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ingest_pos_snapshot(spark: SparkSession, location: str, out: str, fmt: str = "parquet") -> DataFrame:
@@ -65,9 +66,8 @@ def ingest_pos_snapshot(spark: SparkSession, location: str, out: str, fmt: str =
     counts = []
     for table in schemas.ALL_TABLES:
         path = f"{out.rstrip('/')}/{table}"
-        write_curated(curated(db, table), path, table)
+        rows_out = write_curated(curated(db, table), path, table).count()
         rows_in = db[table].count()
-        rows_out = spark.read.parquet(path).count()
         counts.append((table, rows_in, rows_out, rows_in - rows_out))
     check_constraints(db).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_constraint_audit")
     return spark.createDataFrame(

@@ -80,3 +80,8 @@ def next_ids(df: DataFrame, existing: DataFrame, id_col: str = "id", offset_col:
     """
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max_id"))
     return df.crossJoin(top).withColumn("new_id", F.col("_max_id") + F.col(offset_col)).drop("_max_id")
+
+
+def with_values(df: DataFrame, columns: list[str], values: dict[str, F.Column]) -> DataFrame:
+    """``df`` projected to ``columns`` in order, with some of them replaced by new values."""
+    return df.select(*[values[c].alias(c) if c in values else F.col(c) for c in columns])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dapur import schemas
 from dapur.functions.expr import dedupe_lines, norm_status
-from dapur.operators.batch import BatchChange, first_per_key, last_value, next_ids
+from dapur.operators.batch import BatchChange, first_per_key, last_value, next_ids, with_values
 from dapur.sources.requests import catalog_of, is_json_object, json_field, json_integer
 from dapur.sources.tables import PosTables
 
@@ -180,11 +180,9 @@ def delete_tables(db: PosTables) -> BatchChange:
     )
     deleted = decided.filter(F.col("reject_reason").isNull()).select(F.col("table_id").alias("_gone"))
     orders = db.pos_orders.join(deleted, F.col("table_id") == F.col("_gone"), "left")
-    detached = orders.select(*[
-        F.when(F.col("_gone").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c)
-        if c == "table_id" else F.col(c)
-        for c in db.pos_orders.columns
-    ])
+    detached = with_values(orders, db.pos_orders.columns, {
+        "table_id": F.when(F.col("_gone").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("table_id")),
+    })
     return BatchChange(result, {
         "dining_tables": db.dining_tables.join(deleted.withColumnRenamed("_gone", "id"), "id", "left_anti"),
         "pos_orders": detached,
@@ -231,9 +229,9 @@ def merge_settings(db: PosTables, defaults: DataFrame | Iterable[tuple[str, str,
         .otherwise(F.col("value").isNotNull()).alias("changed"),
     )
     settings = db.pos_settings.join(result.select("setting_key", F.col("setting_value").alias("_v")), "setting_key", "right")
-    return BatchChange(result, {"pos_settings": settings.select(
-        *[F.col("_v").alias(c) if c == "setting_value" else F.col(c) for c in db.pos_settings.columns]
-    )})
+    return BatchChange(result, {
+        "pos_settings": with_values(settings, db.pos_settings.columns, {"setting_value": F.col("_v")}),
+    })
 
 
 def _fold(c: Column) -> Column:
@@ -367,12 +365,10 @@ def patch_dimension(db: PosTables) -> BatchChange:
         final = ok.groupBy("target_id").agg(*[last_value(f).alias(f"_new_{f}") for f in fields],
                                             F.max("at").alias("_at"))
         stored = db[table].join(final.withColumnRenamed("target_id", "id"), "id", "left")
-        tables_out[table] = stored.select(*[
-            F.coalesce(F.col(f"_new_{c}"), F.col(c)).cast(stored.schema[c].dataType).alias(c) if c in fields
-            else F.coalesce(F.col("_at"), F.col(c)).alias(c) if c == "updated_at"
-            else F.col(c)
-            for c in db[table].columns
-        ])
+        tables_out[table] = with_values(stored, db[table].columns, {
+            **{f: F.coalesce(F.col(f"_new_{f}"), F.col(f)).cast(stored.schema[f].dataType) for f in fields},
+            "updated_at": F.coalesce(F.col("_at"), F.col("updated_at")),
+        })
         results.append(decided.select("request_id", F.lit(target).alias("target"), "target_id", "reject_reason",
                                       "fields", "at"))
     decided = results[0].unionByName(results[1]).unionByName(results[2])

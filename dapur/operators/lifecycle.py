@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dapur import schemas
 from dapur.functions.expr import dedupe_lines, norm_enum, norm_status
-from dapur.operators.batch import BatchChange, first_per_key, last_at, last_value, next_ids
+from dapur.operators.batch import BatchChange, first_per_key, last_at, last_value, next_ids, with_values
 from dapur.operators.ordering import assign_payment_numbers
 from dapur.sources.requests import actions_of
 from dapur.sources.tables import PosTables
@@ -34,12 +34,10 @@ def _with_order_check(requests: DataFrame, db: PosTables) -> DataFrame:
 def apply_updates(orders: DataFrame, changed: DataFrame) -> DataFrame:
     """``orders`` (any table keyed by ``id``) with the columns of ``changed`` replacing stored values."""
     cols = [c for c in changed.columns if c != "id"]
-    j = orders.join(changed.withColumnRenamed("id", "_cid").select("_cid", *[F.col(c).alias(f"_n_{c}") for c in cols]),
-                    F.col("id") == F.col("_cid"), "left")
-    return j.select(*[
-        F.when(F.col("_cid").isNotNull(), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
-        for c in orders.columns
-    ])
+    renamed = changed.select(F.col("id").alias("_cid"), *[F.col(c).alias(f"_n_{c}") for c in cols])
+    j = orders.join(renamed, F.col("id") == F.col("_cid"), "left")
+    hit = F.col("_cid").isNotNull()
+    return with_values(j, orders.columns, {c: F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)) for c in cols})
 
 
 def _free_tables(db: PosTables, freed: DataFrame) -> DataFrame:
@@ -138,16 +136,15 @@ def _kitchen_step(db: PosTables, action: str, before: str, after: str, stamp: bo
     firsts = result.filter(F.col("reject_reason").isNull() & (F.col("lines_changed") > 0)).select(
         "order_id", F.col("at").alias("_at")
     )
-    line_cols = db.pos_order_lines.columns
     moved = db.pos_order_lines.join(firsts, "order_id", "left")
     hit = F.col("_at").isNotNull() & (norm_status("status") == before)
-    new_lines = moved.select(*[
-        F.when(hit, F.lit(after)).otherwise(F.col(c)).alias(c) if c == "status"
-        else F.when(hit, F.col("_at")).otherwise(F.col(c)).alias(c) if c == "updated_at"
-        else F.when(hit & F.lit(stamp), F.col("_at")).otherwise(F.col(c)).alias(c) if c == "prepared_at"
-        else F.col(c)
-        for c in line_cols
-    ])
+    changes = {
+        "status": F.when(hit, F.lit(after)).otherwise(F.col("status")),
+        "updated_at": F.when(hit, F.col("_at")).otherwise(F.col("updated_at")),
+    }
+    if stamp:
+        changes["prepared_at"] = F.when(hit, F.col("_at")).otherwise(F.col("prepared_at"))
+    new_lines = with_values(moved, db.pos_order_lines.columns, changes)
     return BatchChange(result.drop("at"), {
         "pos_orders": apply_updates(db.pos_orders, started),
         "pos_order_lines": new_lines,
@@ -184,13 +181,11 @@ def set_item_status(db: PosTables) -> BatchChange:
     )
     lines = db.pos_order_lines.join(final.withColumnRenamed("item_id", "id"), "id", "left")
     hit = F.col("_new_status").isNotNull()
-    new_lines = lines.select(*[
-        F.when(hit, F.col("_new_status")).otherwise(F.col(c)).alias(c) if c == "status"
-        else F.coalesce(F.col("_ready_at"), F.col(c)).alias(c) if c == "prepared_at"
-        else F.when(hit, F.col("_at")).otherwise(F.col(c)).alias(c) if c == "updated_at"
-        else F.col(c)
-        for c in db.pos_order_lines.columns
-    ])
+    new_lines = with_values(lines, db.pos_order_lines.columns, {
+        "status": F.when(hit, F.col("_new_status")).otherwise(F.col("status")),
+        "prepared_at": F.coalesce(F.col("_ready_at"), F.col("prepared_at")),
+        "updated_at": F.when(hit, F.col("_at")).otherwise(F.col("updated_at")),
+    })
     return BatchChange(decided.drop("at").select("request_id", "item_id", "status", "reject_reason"), {
         "pos_order_lines": new_lines,
         "quarantine": decided.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),

@@ -72,6 +72,12 @@ def export_report_json(db: PosTables, path: str, start=None, end=None) -> str:
     return path
 
 
+def export_json(report: DataFrame, path: str) -> str:
+    """Write any report as JSON lines into the new folder ``path``; nested columns stay nested."""
+    report.write.mode("errorifexists").option("timestampNTZFormat", TIME_FORMAT).json(path)
+    return path
+
+
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report back with its declared schema."""
     return spark.read.schema(EXPORT_ORDER).option("timestampNTZFormat", TIME_FORMAT).json(path)

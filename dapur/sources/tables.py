@@ -150,3 +150,24 @@ def table_inventory(db: PosTables, names: Iterable[str] | None = None) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def import_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Load CSV files (with a header) into ``table``'s typed, conformed rows, setting bad lines aside.
+
+    Lines whose values do not fit the declared types are kept in a second
+    DataFrame, with what could be parsed and the raw line in
+    ``_corrupt_record``, instead of failing the load or being dropped. Both
+    results read every declared column, so every value is checked.
+    """
+    from dapur.sources.conform import conform
+
+    declared = schemas.ALL_TABLES[table]
+    schema = T.StructType(declared.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+    raw = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).option("escape", '"').csv(path))
+    bad = F.col(CORRUPT_COLUMN).isNotNull()
+    return conform(raw.filter(~bad), table), raw.filter(bad)

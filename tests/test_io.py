@@ -78,3 +78,31 @@ def test_csv_exports_round_trip(spark, folder):
     export.export_transactions_csv(db, path, "2026-01-01", "2026-01-06")
     rows = export.read_csv_export(spark, path, export.TRANSACTIONS_CSV).collect()
     assert len(rows) == 6 and rows[0]["Order Number"] == "ORD-20260106-0004"
+
+
+def test_import_csv_sets_bad_lines_aside(spark):
+    from dapur.sources.tables import import_csv
+
+    folder = tempfile.mkdtemp(prefix="dapur-csvin-")
+    # Made-up stock rows: one has a text where a number belongs.
+    with open(os.path.join(folder, "stock.csv"), "w", encoding="utf-8") as f:
+        f.write("id,item_name,category,unit,current_stock,minimum_stock,unit_price,supplier,last_restock_date,"
+                "created_at,updated_at\n")
+        f.write('1,"Rice, long",dry,kg,5.00,10.00,12000.00,,2026-01-02,2026-01-01 08:00:00,\n')
+        f.write("2,Tea,drink,pack,lots,3.00,4000.00,,,2026-01-01 08:00:00,\n")
+    good, bad = import_csv(spark, folder, "stock_levels")
+    (row,) = good.collect()
+    assert (row["item_name"], str(row["current_stock"]), str(row["updated_at"])) == (
+        "Rice, long", "5.00", "2026-01-01 08:00:00")
+    assert [r["_corrupt_record"].split(",")[1] for r in bad.collect()] == ["Tea"]
+
+
+def test_export_json_keeps_nested_reports(spark, folder):
+    from dapur.plans import screens
+
+    db = load_tables(spark, folder)
+    path = os.path.join(tempfile.mkdtemp(prefix="dapur-rep-"), "report")
+    report = screens.sales_report(db, "2026-01-01", "2026-01-06")
+    export.export_json(report, path)
+    back = spark.read.schema(report.schema).json(path).collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in report.collect()]

@@ -21,7 +21,7 @@ from dapur.operators.audit import check_constraints
 from dapur.sources.conform import conform
 from dapur.sources.tables import PosTables, load_tables
 
-# Fact tables and the time column that names their day partition.
+# Fact tables and the time column that names their day partition (order lines take their order's day).
 DAY_COLUMN = {
     "pos_orders": "created_at",
     "pos_order_lines": "created_at",
@@ -50,9 +50,21 @@ def curated(db: PosTables, table: str) -> DataFrame:
     return df
 
 
-def write_curated(df: DataFrame, path: str, table: str) -> DataFrame:
-    """Write one curated table; returns the written rows read back with their schema."""
-    if table in DAY_COLUMN:
+def order_days(db: PosTables) -> DataFrame:
+    """Each order id with the day it was created (one row per id, whatever the stored repeats)."""
+    return db.pos_orders.groupBy(F.col("id").alias("order_id")).agg(F.to_date(F.min("created_at")).alias("day"))
+
+
+def write_curated(df: DataFrame, path: str, table: str, days: DataFrame | None = None) -> DataFrame:
+    """Write one curated table; returns the written rows read back with their schema.
+
+    Order lines are partitioned by their order's day (joined from ``days``),
+    so a day's orders and lines sit in matching partitions.
+    """
+    if table == "pos_order_lines" and days is not None:
+        df = df.join(days, "order_id", "left").select(*df.columns, "day")
+        df.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
+    elif table in DAY_COLUMN:
         df = df.withColumn("day", F.to_date(DAY_COLUMN[table]))
         df.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
     else:
@@ -66,7 +78,7 @@ def ingest_pos_snapshot(spark: SparkSession, location: str, out: str, fmt: str =
     counts = []
     for table in schemas.ALL_TABLES:
         path = f"{out.rstrip('/')}/{table}"
-        rows_out = write_curated(curated(db, table), path, table).count()
+        rows_out = write_curated(curated(db, table), path, table, order_days(db)).count()
         rows_in = db[table].count()
         counts.append((table, rows_in, rows_out, rows_in - rows_out))
     check_constraints(db).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_constraint_audit")

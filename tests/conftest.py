@@ -35,15 +35,17 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     import duckdb
 
     con = duckdb.connect()
-    folder = sf_dir("0.01")
     for name in os.listdir(folder):
         if name.endswith(".parquet"):
-            con.execute(
-                f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')"
-            )
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over(sf_dir("0.01"))

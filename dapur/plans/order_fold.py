@@ -1,0 +1,252 @@
+"""The final state of orders, lines and tables after a day's order actions, in time order.
+
+Every order action is a step of a small state machine. Some steps set the
+status outright (a patch with a status, a cancellation, an accepted
+payment); the kitchen steps only move pending to preparing and preparing
+to ready. So the status after all steps is decided by the last outright
+step and the kitchen steps after it:
+
+- from pending: the first start after it gives preparing, and a ready step
+  after that start gives ready;
+- from preparing: a ready step after it gives ready;
+- from any other status: nothing moves.
+
+Lines follow the same rule, with item-status requests as the outright steps
+and their order's kitchen steps as the moves. Each piece is a grouped
+maximum or minimum over (at, request_id) or a join of a key with its few
+events, so the whole fold is a handful of aggregates with map-side partial
+steps: no order's actions are ever gathered in one task, and the result
+equals applying every action one after another by time.
+
+Tables end in the state of their latest occupy or free event.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dapur import schemas
+from dapur.functions.expr import norm_enum, norm_status
+from dapur.operators.batch import BatchChange, with_values
+from dapur.sources.requests import actions_of
+from dapur.sources.tables import PosTables
+
+
+def _key() -> Column:
+    return F.struct("at", "request_id")
+
+
+def _accepted(change: BatchChange, actions: DataFrame) -> DataFrame:
+    ok = change.result.filter(F.col("reject_reason").isNull()).select("request_id")
+    return actions.join(ok, "request_id", "left_semi")
+
+
+def _first_after(events: DataFrame, base: DataFrame, key: str, after: str, name: str) -> DataFrame:
+    """Per ``key``, the first event (by at, request_id) strictly after ``base[after]`` (null: any)."""
+    j = base.select(key, after).join(events, key, "inner")
+    later = F.col(after).isNull() | (F.col("_ev") > F.col(after))
+    return j.filter(later).groupBy(key).agg(F.min("_ev").alias(name))
+
+
+def _machine(base: DataFrame, key: str, moves: DataFrame) -> DataFrame:
+    """Apply the kitchen moves after each key's last outright step.
+
+    ``base`` has ``key``, ``c`` (status after the last outright step) and
+    ``tc`` (its (at, request_id), null for the stored status); ``moves``
+    has ``key``, ``kind`` (start or ready) and ``_ev``.
+    """
+    starts = moves.filter(F.col("kind") == "start").select(key, "_ev")
+    readies = moves.filter(F.col("kind") == "ready").select(key, "_ev")
+    s1 = _first_after(starts, base, key, "tc", "s1")
+    r1 = _first_after(readies, base, key, "tc", "r1")
+    with_s1 = base.join(s1, key, "left")
+    r2 = _first_after(readies, with_s1.filter(F.col("s1").isNotNull()).select(key, F.col("s1").alias("_s1")),
+                      key, "_s1", "r2")
+    j = with_s1.join(r1, key, "left").join(r2, key, "left")
+    status = (
+        F.when((F.col("c") == "pending") & F.col("s1").isNotNull() & F.col("r2").isNotNull(), F.lit("ready"))
+        .when((F.col("c") == "pending") & F.col("s1").isNotNull(), F.lit("preparing"))
+        .when((F.col("c") == "preparing") & F.col("r1").isNotNull(), F.lit("ready"))
+        .otherwise(F.col("c"))
+    )
+    ready_move = (
+        F.when((F.col("c") == "pending") & F.col("s1").isNotNull(), F.col("r2"))
+        .when(F.col("c") == "preparing", F.col("r1"))
+    )
+    moved = F.col("tc").isNotNull() | F.col("s1").isNotNull() | F.col("r1").isNotNull()
+    return j.select(key, status.alias("new_status"), ready_move["at"].alias("ready_at"), moved.alias("touched"))
+
+
+TIME_KEY = "struct<at:timestamp_ntz,request_id:bigint>"
+
+
+def _ready_moves(line_keys: DataFrame, items: DataFrame, line_moves: DataFrame) -> DataFrame:
+    """Per line, the time of the latest ready step that actually moved it from preparing.
+
+    Item-status requests cut each line's history into segments; a ready step
+    moves the line when its segment starts at preparing and it is the
+    segment's first ready, or starts at pending and it is the first ready
+    after the segment's first start. Each move is placed in its segment by
+    the latest item-status request before it (an as-of join on the line).
+    """
+    outs = items.select("line_id", _key().alias("seg"), F.col("value").alias("c"))
+    segments = line_keys.select("line_id", F.lit(None).cast(TIME_KEY).alias("seg"),
+                                F.col("_stored").alias("c")).unionByName(outs)
+    cand = line_moves.join(
+        outs.select(F.col("line_id").alias("_ol"), F.col("seg").alias("_o")),
+        (F.col("line_id") == F.col("_ol")) & (F.col("_o") < F.col("_ev")), "left",
+    )
+    in_seg = cand.groupBy("line_id", "kind", "_ev").agg(F.max("_o").alias("seg"))
+    same = ["line_id", "seg"]
+
+    def seg_join(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the line and its segment, the initial (null) segment included."""
+        b = b.withColumnRenamed("line_id", "_bl").withColumnRenamed("seg", "_bs")
+        cond = (F.col("line_id") == F.col("_bl")) & F.col("seg").eqNullSafe(F.col("_bs"))
+        return a.join(b, cond, how).drop("_bl", "_bs")
+
+    starts = in_seg.filter(F.col("kind") == "start")
+    readies = in_seg.filter(F.col("kind") == "ready").select("line_id", "seg", F.col("_ev").alias("_r"))
+    s1 = starts.groupBy(*same).agg(F.min("_ev").alias("s1"))
+    r1 = readies.groupBy(*same).agg(F.min("_r").alias("r1"))
+    r2 = seg_join(s1, readies).filter(F.col("_r") > F.col("s1")).groupBy(*same).agg(F.min("_r").alias("r2"))
+    per_seg = seg_join(seg_join(seg_join(segments, s1, "left"), r1, "left"), r2, "left")
+    moved_at = (
+        F.when((F.col("c") == "pending") & F.col("s1").isNotNull(), F.col("r2"))
+        .when(F.col("c") == "preparing", F.col("r1"))
+    )
+    return per_seg.groupBy("line_id").agg(F.max(moved_at["at"]).alias("_moved_ready_at"))
+
+
+def fold_order_actions(db: PosTables, changes: dict[str, BatchChange]) -> dict[str, DataFrame]:
+    """New ``pos_orders``, ``pos_order_lines`` and ``dining_tables`` after every order action.
+
+    ``changes`` holds the per-request decisions of the order steps
+    (update_orders, cancel_orders, start_cooking, mark_ready,
+    set_item_status, settle_payments, place_orders) computed on ``db``.
+    """
+    updates = _accepted_updates(db, changes)
+    cancels = _accepted(changes["cancel_orders"], actions_of(db, "cancel")).select(
+        "order_id", "at", "request_id", F.lit("cancelled").alias("value"))
+    pays = _accepted(changes["settle_payments"], actions_of(db, "pay")).select(
+        "order_id", "at", "request_id", F.lit("completed").alias("value"))
+    outright = updates.filter(F.col("value").isNotNull()).select("order_id", "at", "request_id", "value") \
+        .unionByName(cancels).unionByName(pays)
+    moves = (
+        _accepted(changes["start_cooking"], actions_of(db, "start_cooking")).withColumn("kind", F.lit("start"))
+        .unionByName(_accepted(changes["mark_ready"], actions_of(db, "mark_ready")).withColumn("kind", F.lit("ready")))
+        .select("order_id", "kind", _key().alias("_ev"))
+    )
+
+    # Orders.
+    last = outright.groupBy("order_id").agg(F.max(F.struct("at", "request_id", "value")).alias("_last"))
+    orders = db.pos_orders.select(F.col("id").alias("order_id"), norm_status("status").alias("_stored"))
+    base = orders.join(last, "order_id", "left").select(
+        "order_id", F.coalesce(F.col("_last.value"), F.col("_stored")).alias("c"),
+        F.when(F.col("_last").isNotNull(), F.struct(F.col("_last.at").alias("at"),
+                                                     F.col("_last.request_id").alias("request_id"))).alias("tc"),
+    )
+    touched_orders = base.join(moves.select("order_id").distinct(), "order_id", "left_semi").unionByName(
+        base.filter(F.col("tc").isNotNull())).distinct()
+    status = _machine(touched_orders, "order_id", moves).filter("touched")
+    closed_at = (
+        updates.filter(F.col("value").isin(*schemas.CLOSED)).select("order_id", "at")
+        .unionByName(cancels.select("order_id", "at")).unionByName(pays.select("order_id", "at"))
+        .groupBy("order_id").agg(F.max("at").alias("_closed_at"))
+    )
+    every = (
+        updates.select("order_id", "at").unionByName(cancels.select("order_id", "at"))
+        .unionByName(pays.select("order_id", "at"))
+        .unionByName(_accepted(changes["start_cooking"], actions_of(db, "start_cooking")).select("order_id", "at"))
+        .unionByName(_accepted(changes["mark_ready"], actions_of(db, "mark_ready")).select("order_id", "at"))
+        .groupBy("order_id").agg(F.max("at").alias("_last_at"))
+    )
+    fields = updates.groupBy("order_id").agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct("at", "request_id", F.col(c).alias("v"))))["v"].alias(f"_n_{c}")
+        for c in ("customer_name", "customer_phone", "notes")
+    ])
+    j = (
+        db.pos_orders.join(status.withColumnRenamed("order_id", "id"), "id", "left")
+        .join(closed_at.withColumnRenamed("order_id", "id"), "id", "left")
+        .join(every.withColumnRenamed("order_id", "id"), "id", "left")
+        .join(fields.withColumnRenamed("order_id", "id"), "id", "left")
+    )
+    new_orders = with_values(j, db.pos_orders.columns, {
+        "status": F.coalesce(F.col("new_status"), F.col("status")),
+        "completed_at": F.coalesce(F.col("_closed_at"), F.col("completed_at")),
+        "updated_at": F.coalesce(F.col("_last_at"), F.col("updated_at")),
+        **{c: F.coalesce(F.col(f"_n_{c}"), F.col(c)) for c in ("customer_name", "customer_phone", "notes")},
+    })
+
+    # Lines.
+    items = _accepted(changes["set_item_status"], actions_of(db, "item_status")).select(
+        F.col("item_id").alias("line_id"), "at", "request_id", norm_status("status").alias("value"))
+    last_item = items.groupBy("line_id").agg(
+        F.max(F.struct("at", "request_id", "value")).alias("_last"),
+        F.max(F.when(F.col("value") == "ready", F.col("at"))).alias("_item_ready_at"),
+    )
+    line_keys = db.pos_order_lines.select(F.col("id").alias("line_id"), "order_id",
+                                          norm_status("status").alias("_stored")).dropDuplicates(["line_id"])
+    line_moves = line_keys.select("line_id", "order_id").join(moves, "order_id", "inner").select("line_id", "kind", "_ev")
+    line_base = line_keys.join(last_item, "line_id", "left").select(
+        "line_id", F.coalesce(F.col("_last.value"), F.col("_stored")).alias("c"),
+        F.when(F.col("_last").isNotNull(), F.struct(F.col("_last.at").alias("at"),
+                                                     F.col("_last.request_id").alias("request_id"))).alias("tc"),
+        "_item_ready_at",
+    )
+    touched_lines = line_base.join(line_moves.select("line_id").distinct(), "line_id", "left_semi").unionByName(
+        line_base.filter(F.col("tc").isNotNull())).distinct()
+    line_status = _machine(touched_lines.drop("_item_ready_at"), "line_id", line_moves).filter("touched")
+    moved_ready = _ready_moves(line_keys, items, line_moves)
+    line_status = (
+        line_status.join(line_base.select("line_id", "_item_ready_at"), "line_id", "left")
+        .join(moved_ready, "line_id", "left")
+    )
+    last_line_at = (
+        items.select("line_id", "at")
+        .unionByName(line_moves.select("line_id", F.col("_ev.at").alias("at")))
+        .groupBy("line_id").agg(F.max("at").alias("_line_at"))
+    )
+    lj = (
+        db.pos_order_lines.join(line_status.withColumnRenamed("line_id", "id"), "id", "left")
+        .join(last_line_at.withColumnRenamed("line_id", "id"), "id", "left")
+    )
+    stamped = F.greatest(F.col("_moved_ready_at"), F.col("_item_ready_at"))
+    new_lines = with_values(lj, db.pos_order_lines.columns, {
+        "status": F.coalesce(F.col("new_status"), F.col("status")),
+        "prepared_at": F.coalesce(stamped, F.col("prepared_at")),
+        "updated_at": F.coalesce(F.col("_line_at"), F.col("updated_at")),
+    })
+
+    # Tables: the latest occupy or free event wins.
+    order_tables = db.pos_orders.select(F.col("id").alias("order_id"), "table_id",
+                                        norm_enum("order_type").alias("_type"))
+    frees = (
+        updates.filter(F.col("value").isin(*schemas.CLOSED)).select("order_id", "at", "request_id")
+        .unionByName(cancels.select("order_id", "at", "request_id"))
+        .unionByName(pays.join(order_tables.filter(F.col("_type") == "dine_in").select("order_id"), "order_id",
+                               "left_semi").select("order_id", "at", "request_id"))
+        .join(order_tables, "order_id").select("table_id", "at", "request_id", F.lit("available").alias("value"))
+    )
+    occupies = changes["place_orders"].tables["pos_orders"].filter(F.col("table_id").isNotNull()).select(
+        "table_id", F.col("created_at").alias("at"), F.lit(None).cast("bigint").alias("request_id"),
+        F.lit("occupied").alias("value"))
+    events = frees.unionByName(occupies).filter(F.col("table_id").isNotNull())
+    latest = events.groupBy("table_id").agg(F.max(F.struct("at", F.coalesce("request_id", F.lit(-1)), "value"))
+                                            .alias("_e"))
+    tj = db.dining_tables.join(latest.withColumnRenamed("table_id", "id"), "id", "left")
+    new_tables = with_values(tj, db.dining_tables.columns, {
+        "status": F.coalesce(F.col("_e.value"), F.col("status")),
+        "updated_at": F.coalesce(F.col("_e.at"), F.col("updated_at")),
+    })
+    return {"pos_orders": new_orders, "pos_order_lines": new_lines, "dining_tables": new_tables}
+
+
+def _accepted_updates(db: PosTables, changes: dict[str, BatchChange]) -> DataFrame:
+    """Accepted order patches with their normalised status value (null leaves the status)."""
+    ok = changes["update_orders"].tables["requests"].filter(F.col("reject_reason").isNull()).select("request_id")
+    return actions_of(db, "update").join(ok, "request_id", "left_semi").select(
+        "order_id", "at", "request_id", norm_enum("status").alias("value"),
+        "customer_name", "customer_phone", "notes",
+    )

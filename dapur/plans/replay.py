@@ -1,13 +1,13 @@
 """Replay a day's request log against a snapshot, producing the next snapshot.
 
-Requests are applied family by family: new dimension rows, new dishes,
-patches, deletions and settings first, then new orders, order patches,
-cancellations, kitchen steps, line statuses and payments. Within a family
-every key sees its requests in (at, request_id) order. Across the two
-logs, new orders see the catalog as it stood at their own time: dish and
-table existence is resolved with an as-of join on the catalog's additions
-and deletions, and a dish or table deleted later still cascades to the
-new orders' lines and table references. Each step's changed tables are
+Catalog requests are applied family by family (new dimension rows, new
+dishes, patches, deletions, settings), each key seeing its requests in
+(at, request_id) order. New orders see the catalog as it stood at their own
+time: dish and table existence is resolved with an as-of join on the
+catalog's additions and deletions, and a dish or table deleted later still
+cascades to the new orders' lines and table references. The other order
+actions are decided on the resulting snapshot, and the final state of
+orders, lines and tables is their time-ordered fold (``order_fold``). Each step's changed tables are
 materialised in the shared checkpoint folder before the next step reads
 them, so the plan stays short and a lost executor only repeats one step.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dapur import schemas
 from dapur.operators import catalog, lifecycle, ordering
 from dapur.operators.batch import BatchChange
+from dapur.plans import order_fold
 from dapur.runtime import cut_lineage
 from dapur.sources.tables import PosTables
 
@@ -85,39 +86,64 @@ def _catalog_events(db: PosTables, changes: dict[str, BatchChange]) -> DataFrame
             .unionByName(deleted("delete_tables", "table_id", "table")))
 
 
+ORDER_STEPS = [
+    ("update_orders", lifecycle.update_orders),
+    ("cancel_orders", lifecycle.cancel_orders),
+    ("start_cooking", lifecycle.start_cooking),
+    ("mark_ready", lifecycle.mark_ready),
+    ("set_item_status", lifecycle.set_item_status),
+    ("settle_payments", lifecycle.settle_payments),
+]
+
+
+def _place(db: PosTables, before: PosTables, changes: dict[str, BatchChange]) -> BatchChange:
+    """New orders checked against the catalog as of their time, with later deletions cascaded."""
+    events = cut_lineage(_catalog_events(before, changes))
+    placing = db.replace(menu_dishes=before.menu_dishes, dining_tables=before.dining_tables)
+    change = ordering.place_orders(placing, catalog_events=events)
+    change.tables["pos_order_lines"] = change.tables["pos_order_lines"].join(
+        db.menu_dishes.select(F.col("id").alias("menu_item_id")), "menu_item_id", "left_semi")
+    gone = F.col("_table_id").isNull() & F.col("table_id").isNotNull()
+    change.tables["pos_orders"] = (
+        change.tables["pos_orders"]
+        .join(db.dining_tables.select(F.col("id").alias("_table_id")), F.col("table_id") == F.col("_table_id"), "left")
+        .withColumn("table_id", F.when(gone, F.lit(None).cast("bigint")).otherwise(F.col("table_id")))
+        .drop("_table_id")
+    )
+    return change
+
+
 def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
     """Apply every request of the logs; returns the per-request outcomes and the next snapshot.
 
-    New orders are checked against the dishes and tables as they stood at
-    each request's time (an as-of join on the catalog's additions and
-    deletions), and the cascades of later deletions are applied to the
-    orders and lines they create.
+    Catalog requests apply first, family by family. New orders are then
+    checked against the dishes and tables as they stood at each request's
+    time (an as-of join on the catalog's additions and deletions), with
+    later deletions cascaded to them. Every other order action is decided
+    on that snapshot (no decision depends on an order's status), and the
+    final orders, lines and tables are the time-ordered fold of all of them.
     """
     before = db
     outcomes, changes = [], {}
     for source, step, op, kinds in STEPS:
-        if step == "place_orders":
-            events = cut_lineage(_catalog_events(before, changes))
-            placing = db.replace(menu_dishes=before.menu_dishes, dining_tables=before.dining_tables)
-            change = ordering.place_orders(placing, catalog_events=events)
-            change.tables["pos_order_lines"] = change.tables["pos_order_lines"].join(
-                db.menu_dishes.select(F.col("id").alias("menu_item_id")), "menu_item_id", "left_semi")
-            gone = F.col("_table_id").isNull() & F.col("table_id").isNotNull()
-            change.tables["pos_orders"] = (
-                change.tables["pos_orders"]
-                .join(db.dining_tables.select(F.col("id").alias("_table_id")),
-                      F.col("table_id") == F.col("_table_id"), "left")
-                .withColumn("table_id", F.when(gone, F.lit(None).cast("bigint")).otherwise(F.col("table_id")))
-                .drop("_table_id")
-            )
-        else:
-            change = op(db)
-        changes[step] = change
+        if source != "catalog":
+            continue
+        change = changes[step] = op(db)
         if step != "merge_settings":
-            per_request = change.tables.get("requests", change.result)
-            outcomes.append(cut_lineage(_outcomes(step, source, per_request)))
-        new = {t: cut_lineage(_merge(db[t], change.tables[t], how, t)) for t, how in kinds.items()}
-        db = db.replace(**new)
+            outcomes.append(cut_lineage(_outcomes(step, source, change.result)))
+        db = db.replace(**{t: cut_lineage(_merge(db[t], change.tables[t], how, t)) for t, how in kinds.items()})
+
+    placed = changes["place_orders"] = _place(db, before, changes)
+    outcomes.append(cut_lineage(_outcomes("place_orders", "order", placed.result)))
+    db = db.replace(**{t: cut_lineage(_merge(db[t], placed.tables[t], "append", t))
+                       for t in ("pos_orders", "pos_order_lines")})
+    for step, op in ORDER_STEPS:
+        change = changes[step] = op(db)
+        outcomes.append(cut_lineage(_outcomes(step, "order", change.tables.get("requests", change.result))))
+    folded = order_fold.fold_order_actions(db, changes)
+    payments = _merge(db.pos_payments, changes["settle_payments"].tables["pos_payments"], "append", "pos_payments")
+    db = db.replace(pos_payments=cut_lineage(payments), **{t: cut_lineage(df) for t, df in folded.items()})
+
     result = outcomes[0]
     for o in outcomes[1:]:
         result = result.unionByName(o)

@@ -27,8 +27,6 @@ DAY_COLUMN = {
     "pos_order_lines": "created_at",
     "pos_payments": "created_at",
     "order_changes": "created_at",
-    "order_actions": "at",
-    "catalog_requests": "at",
 }
 
 # Keys whose exact repeats collapse; other tables keep every row.

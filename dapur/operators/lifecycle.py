@@ -4,6 +4,8 @@ Requests on one key apply in (at, request_id) order. Instead of replaying
 them one by one, each change is reduced per key with ordered aggregates
 (last non-null value, first request, latest closing request) that have a
 map-side partial step, and the reduced change is joined once to the table.
+The output tables hold only the rows that change, whole, so a batch writes
+in proportion to what it changes, not to the size of the tables.
 """
 
 from __future__ import annotations
@@ -31,13 +33,12 @@ def _with_order_check(requests: DataFrame, db: PosTables) -> DataFrame:
     )
 
 
-def apply_updates(orders: DataFrame, changed: DataFrame) -> DataFrame:
-    """``orders`` (any table keyed by ``id``) with the columns of ``changed`` replacing stored values."""
+def changed_rows(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of ``table`` named in ``changed`` (by ``id``), with its columns replacing theirs."""
     cols = [c for c in changed.columns if c != "id"]
     renamed = changed.select(F.col("id").alias("_cid"), *[F.col(c).alias(f"_n_{c}") for c in cols])
-    j = orders.join(renamed, F.col("id") == F.col("_cid"), "left")
-    hit = F.col("_cid").isNotNull()
-    return with_values(j, orders.columns, {c: F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)) for c in cols})
+    j = table.join(renamed, F.col("id") == F.col("_cid"), "inner")
+    return with_values(j, table.columns, {c: F.col(f"_n_{c}") for c in cols})
 
 
 def _free_tables(db: PosTables, freed: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def update_orders(db: PosTables) -> BatchChange:
     changed = result.select(F.col("order_id").alias("id"), *PATCH_FIELDS, "completed_at")
     freed = j.filter(F.col("closed_at").isNotNull()).select("table_id", F.col("closed_at").alias("at"))
     return BatchChange(result, {
-        "pos_orders": apply_updates(db.pos_orders, changed),
+        "pos_orders": changed_rows(db.pos_orders, changed),
         "dining_tables": _free_tables(db, freed),
         "quarantine": reqs.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
         "requests": reqs.select("request_id", "order_id", "reject_reason"),
@@ -96,7 +97,7 @@ def cancel_orders(db: PosTables) -> BatchChange:
     last = ok.groupBy("order_id").agg(F.max("at").alias("completed_at"))
     changed = last.select(F.col("order_id").alias("id"), F.lit("cancelled").alias("status"), "completed_at")
     return BatchChange(result.drop("at"), {
-        "pos_orders": apply_updates(db.pos_orders, changed),
+        "pos_orders": changed_rows(db.pos_orders, changed),
         "dining_tables": _free_tables(db, ok.select(F.col("freed_table").alias("table_id"), "at")),
         "quarantine": result.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
     })
@@ -136,17 +137,13 @@ def _kitchen_step(db: PosTables, action: str, before: str, after: str, stamp: bo
     firsts = result.filter(F.col("reject_reason").isNull() & (F.col("lines_changed") > 0)).select(
         "order_id", F.col("at").alias("_at")
     )
-    moved = db.pos_order_lines.join(firsts, "order_id", "left")
-    hit = F.col("_at").isNotNull() & (norm_status("status") == before)
-    changes = {
-        "status": F.when(hit, F.lit(after)).otherwise(F.col("status")),
-        "updated_at": F.when(hit, F.col("_at")).otherwise(F.col("updated_at")),
-    }
+    moved = db.pos_order_lines.join(firsts, "order_id", "inner").filter(norm_status("status") == before)
+    changes = {"status": F.lit(after), "updated_at": F.col("_at")}
     if stamp:
-        changes["prepared_at"] = F.when(hit, F.col("_at")).otherwise(F.col("prepared_at"))
+        changes["prepared_at"] = F.col("_at")
     new_lines = with_values(moved, db.pos_order_lines.columns, changes)
     return BatchChange(result.drop("at"), {
-        "pos_orders": apply_updates(db.pos_orders, started),
+        "pos_orders": changed_rows(db.pos_orders, started),
         "pos_order_lines": new_lines,
         "quarantine": result.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
     })
@@ -179,12 +176,11 @@ def set_item_status(db: PosTables) -> BatchChange:
         last_at(F.col("status") == "ready").alias("_ready_at"),
         F.max("at").alias("_at"),
     )
-    lines = db.pos_order_lines.join(final.withColumnRenamed("item_id", "id"), "id", "left")
-    hit = F.col("_new_status").isNotNull()
+    lines = db.pos_order_lines.join(final.withColumnRenamed("item_id", "id"), "id", "inner")
     new_lines = with_values(lines, db.pos_order_lines.columns, {
-        "status": F.when(hit, F.col("_new_status")).otherwise(F.col("status")),
+        "status": F.col("_new_status"),
         "prepared_at": F.coalesce(F.col("_ready_at"), F.col("prepared_at")),
-        "updated_at": F.when(hit, F.col("_at")).otherwise(F.col("updated_at")),
+        "updated_at": F.col("_at"),
     })
     return BatchChange(decided.drop("at").select("request_id", "item_id", "status", "reject_reason"), {
         "pos_order_lines": new_lines,
@@ -233,7 +229,7 @@ def settle_payments(db: PosTables) -> BatchChange:
     freed = ok.filter(F.col("_type") == "dine_in").select("table_id", "at")
     return BatchChange(result, {
         "pos_payments": new_payments,
-        "pos_orders": apply_updates(db.pos_orders, completed),
+        "pos_orders": changed_rows(db.pos_orders, completed),
         "dining_tables": _free_tables(db, freed),
         "quarantine": decided.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason"),
     })

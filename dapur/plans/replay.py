@@ -26,8 +26,8 @@ from dapur.plans import order_fold
 from dapur.runtime import cut_lineage
 from dapur.sources.tables import PosTables
 
-# How each step's output tables relate to the snapshot:
-# "append" adds rows, "replace" is the whole new table, "update" holds changed rows by id.
+# Catalog steps and how their output tables relate to the snapshot:
+# "append" adds rows, "replace" is the whole new table.
 STEPS: list[tuple[str, str, Callable[[PosTables], BatchChange], dict[str, str]]] = [
     ("catalog", "add_dimension_rows", catalog.add_dimension_rows,
      {"menu_categories": "append", "dining_tables": "append", "staff": "append"}),
@@ -39,15 +39,6 @@ STEPS: list[tuple[str, str, Callable[[PosTables], BatchChange], dict[str, str]]]
      {"menu_dishes": "replace", "pos_order_lines": "replace"}),
     ("catalog", "delete_tables", catalog.delete_tables, {"dining_tables": "replace", "pos_orders": "replace"}),
     ("catalog", "merge_settings", catalog.merge_settings, {"pos_settings": "replace"}),
-    ("order", "place_orders", ordering.place_orders,
-     {"pos_orders": "append", "pos_order_lines": "append", "dining_tables": "update"}),
-    ("order", "update_orders", lifecycle.update_orders, {"pos_orders": "replace", "dining_tables": "update"}),
-    ("order", "cancel_orders", lifecycle.cancel_orders, {"pos_orders": "replace", "dining_tables": "update"}),
-    ("order", "start_cooking", lifecycle.start_cooking, {"pos_orders": "replace", "pos_order_lines": "replace"}),
-    ("order", "mark_ready", lifecycle.mark_ready, {"pos_orders": "replace", "pos_order_lines": "replace"}),
-    ("order", "set_item_status", lifecycle.set_item_status, {"pos_order_lines": "replace"}),
-    ("order", "settle_payments", lifecycle.settle_payments,
-     {"pos_payments": "append", "pos_orders": "replace", "dining_tables": "update"}),
 ]
 
 
@@ -55,9 +46,7 @@ def _merge(current: DataFrame, rows: DataFrame, how: str, table: str) -> DataFra
     cols = [f.name for f in schemas.ALL_TABLES[table].fields]
     if how == "append":
         return current.select(*cols).unionByName(rows.select(*cols))
-    if how == "replace":
-        return rows.select(*cols)
-    return lifecycle.apply_updates(current.select(*cols), rows)
+    return rows.select(*cols)
 
 
 def _outcomes(step: str, source: str, result: DataFrame) -> DataFrame:
@@ -126,8 +115,6 @@ def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
     before = db
     outcomes, changes = [], {}
     for source, step, op, kinds in STEPS:
-        if source != "catalog":
-            continue
         change = changes[step] = op(db)
         if step != "merge_settings":
             outcomes.append(cut_lineage(_outcomes(step, source, change.result)))

@@ -42,6 +42,9 @@ STEPS: list[tuple[str, str, Callable[[PosTables], BatchChange], dict[str, str]]]
 ]
 
 
+DIMENSIONS = ("menu_categories", "menu_dishes", "dining_tables", "staff", "pos_settings")
+
+
 def _merge(current: DataFrame, rows: DataFrame, how: str, table: str) -> DataFrame:
     cols = [f.name for f in schemas.ALL_TABLES[table].fields]
     if how == "append":
@@ -49,6 +52,18 @@ def _merge(current: DataFrame, rows: DataFrame, how: str, table: str) -> DataFra
     return rows.select(*cols)
 
 
+def _settled(change: BatchChange) -> BatchChange:
+    """Materialise a step's per-request decisions (one small row per request) once.
+
+    The outcomes, the catalog events and the fold all read them, so they are
+    computed a single time instead of once per reader.
+    """
+    change.result = cut_lineage(change.result)
+    if "requests" in change.tables:
+        change.tables["requests"] = cut_lineage(change.tables["requests"])
+    return change
+
+
 def _outcomes(step: str, source: str, result: DataFrame) -> DataFrame:
     rid = F.col("request_id") if "request_id" in result.columns else F.lit(None).cast("bigint")
     reason = F.col("reject_reason") if "reject_reason" in result.columns else F.lit(None).cast("string")
@@ -115,21 +130,27 @@ def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
     before = db
     outcomes, changes = [], {}
     for source, step, op, kinds in STEPS:
-        change = changes[step] = op(db)
+        change = changes[step] = _settled(op(db))
         if step != "merge_settings":
-            outcomes.append(cut_lineage(_outcomes(step, source, change.result)))
-        db = db.replace(**{t: cut_lineage(_merge(db[t], change.tables[t], how, t)) for t, how in kinds.items()})
+            outcomes.append(_outcomes(step, source, change.result))
+        # Small dimension tables are materialised after each step so later steps start from
+        # short plans; the fact tables stay lazy until the new orders are appended.
+        db = db.replace(**{
+            t: cut_lineage(_merge(db[t], change.tables[t], how, t)) if t in DIMENSIONS
+            else _merge(db[t], change.tables[t], how, t)
+            for t, how in kinds.items()
+        })
 
     placed = changes["place_orders"] = _place(db, before, changes)
-    outcomes.append(cut_lineage(_outcomes("place_orders", "order", placed.result)))
+    outcomes.append(_outcomes("place_orders", "order", placed.result))
     db = db.replace(**{t: cut_lineage(_merge(db[t], placed.tables[t], "append", t))
                        for t in ("pos_orders", "pos_order_lines")})
     for step, op in ORDER_STEPS:
-        change = changes[step] = op(db)
-        outcomes.append(cut_lineage(_outcomes(step, "order", change.tables.get("requests", change.result))))
+        change = changes[step] = _settled(op(db))
+        outcomes.append(_outcomes(step, "order", change.tables.get("requests", change.result)))
     folded = order_fold.fold_order_actions(db, changes)
     payments = _merge(db.pos_payments, changes["settle_payments"].tables["pos_payments"], "append", "pos_payments")
-    db = db.replace(pos_payments=cut_lineage(payments), **{t: cut_lineage(df) for t, df in folded.items()})
+    db = db.replace(pos_payments=payments, **folded)
 
     result = outcomes[0]
     for o in outcomes[1:]:

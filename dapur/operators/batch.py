@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from dapur.functions.ranking import bucketed_rank
 
 
 @dataclass
@@ -60,16 +61,10 @@ def rank_by_time(df: DataFrame, key: str) -> DataFrame:
     """Add ``rank``: 1-based place of each request within ``key`` by (at, request_id).
 
     A busy key (one day holding most requests) is never ranked in one task:
-    rows are numbered within each (key, at) instant, and each instant's
-    offset is the running count of earlier instants of the key, computed on
-    the small table of per-instant counts.
+    requests are numbered within each instant and offset by the count of
+    the key's earlier instants.
     """
-    per_instant = df.groupBy(key, "at").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_instant.select(key, "at", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(key, "at").orderBy("request_id"))
-    return (df.withColumn("_local", local).join(offsets, [key, "at"], "inner")
-            .withColumn("rank", F.col("_offset") + F.col("_local")).drop("_local", "_offset"))
+    return bucketed_rank(df, ["at"], ["request_id"], partition=[key], name="rank")
 
 
 def next_ids(df: DataFrame, existing: DataFrame, id_col: str = "id", offset_col: str = "request_id") -> DataFrame:

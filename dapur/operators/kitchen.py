@@ -3,17 +3,20 @@
 All screens answer for one explicit ``as_of`` instead of the clock. Today's
 open orders are a small slice of the orders table, found by a range filter
 on ``created_at`` that reaches the scan; lines are semi-joined to that
-slice, so the line table is never shuffled whole.
+slice, so the line table is never shuffled whole. Display positions are
+numbered per creation second and offset by the counts before it, so even a
+very busy day is never ranked in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dapur.functions.expr import dedupe_lines, norm_status, on_day, parse_ts, ts_lit, whole_minutes
+from dapur.functions.ranking import bucketed_rank
 from dapur.operators.views import empty_like, nested_lines
 from dapur.schemas import OPEN_FOR_KITCHEN, OPEN_ON_TABLE
 from dapur.sources.tables import PosTables
@@ -71,8 +74,8 @@ def kitchen_orders(db: PosTables, as_of=None, late_minutes: int = LATE_MINUTES)
         "created_at", elapsed.alias("elapsed_time"), (elapsed > int(late_minutes)).alias("is_late"),
         empty_like("items", cards).alias("items"),
     )
-    order = Window.orderBy(_cooking_first(), F.asc("created_at"), F.asc("id"))
-    return cards.withColumn("position", F.row_number().over(order).cast("int")).orderBy("position")
+    ranked = bucketed_rank(cards.withColumn("_first", _cooking_first()), ["_first", "created_at"], ["id"])
+    return ranked.drop("_first").orderBy("position")
 
 
 def kitchen_queue(db: PosTables, as_of=None) -> DataFrame:
@@ -102,12 +105,8 @@ def kitchen_queue(db: PosTables, as_of=None) -> DataFrame:
             whole_minutes("order_created_at", now).alias("elapsed_time"), "order_created_at",
         )
     )
-    order = Window.orderBy(_cooking_first(), F.asc("order_created_at"), F.asc("id"))
-    return (
-        queue.withColumn("position", F.row_number().over(order).cast("int"))
-        .drop("order_created_at")
-        .orderBy("position")
-    )
+    ranked = bucketed_rank(queue.withColumn("_first", _cooking_first()), ["_first", "order_created_at"], ["id"])
+    return ranked.drop("_first", "order_created_at").orderBy("position")
 
 
 def table_board(db: PosTables, as_of=None, status: str | None = None) -> DataFrame:

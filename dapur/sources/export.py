@@ -100,7 +100,7 @@ def export_transactions_csv(db: PosTables, path: str, start=None, end=None) -> s
             F.col("service_charge").alias("Service"), F.col("total").alias("Total"), "Table", "Cashier",
         )
     )
-    rows.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
+    _write_csv(rows, path)
     return path
 
 
@@ -127,10 +127,21 @@ def export_menu_performance_csv(db: PosTables, path: str, start=None, end=None)
         F.col("name").alias("Menu Item"), F.col("category").alias("Category"), F.col("price").alias("Price"),
         F.col("total_sold").alias("Total Sold"), F.col("revenue").alias("Revenue"),
     )
-    rows.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
+    _write_csv(rows, path)
     return path
 
 
+# Text is written exactly: every field quoted, doubled quotes inside fields, no trimming of
+# spaces either way. A missing value is written as an empty unquoted field; Spark reads both it and
+# an empty text back as null.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _write_csv(rows: DataFrame, path: str) -> None:
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back with its declared schema."""
-    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
+    """Read a CSV export back with its declared schema, text exactly as written."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)

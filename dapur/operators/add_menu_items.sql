@@ -1,6 +1,6 @@
 -- Dish add requests: body, name, category (by id, else by trimmed name ignoring case) and price checked.
 WITH r AS (
-  SELECT request_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+  SELECT request_id, body, coalesce(try(json_type(body)) = 'OBJECT', false) AS ok
   FROM catalog_requests WHERE lower(trim(target)) = 'menu_items' AND lower(trim(op)) = 'add'),
 f AS (
   SELECT request_id, ok,

@@ -1,7 +1,7 @@
 -- Category deletions: refused without an integer id, for unknown or already deleted categories, or with dishes.
 WITH r AS (
   SELECT request_id, "at",
-         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+         CASE WHEN coalesce(try(json_type(body)) = 'OBJECT', false)
                    AND regexp_full_match(trim(coalesce(try(json_extract_string(body, '$.id')), '')), '-?[0-9]+')
               THEN CAST(trim(json_extract_string(body, '$.id')) AS BIGINT) END AS category_id
   FROM catalog_requests WHERE lower(trim(target)) = 'categories' AND lower(trim(op)) = 'delete'),

@@ -1,7 +1,7 @@
 -- Dish deletions: refused without an integer id or for unknown or already deleted dishes; lines removed counted.
 WITH r AS (
   SELECT request_id, "at",
-         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+         CASE WHEN coalesce(try(json_type(body)) = 'OBJECT', false)
                    AND regexp_full_match(trim(coalesce(try(json_extract_string(body, '$.id')), '')), '-?[0-9]+')
               THEN CAST(trim(json_extract_string(body, '$.id')) AS BIGINT) END AS dish_id
   FROM catalog_requests WHERE lower(trim(target)) = 'menu_items' AND lower(trim(op)) = 'delete'),

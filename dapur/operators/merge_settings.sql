@@ -5,8 +5,7 @@ WITH u AS (
               THEN CASE WHEN CAST(json_extract(body, '$.setting_value') AS BOOLEAN) THEN '1' ELSE '0' END
               ELSE json_extract_string(body, '$.setting_value') END AS v
   FROM catalog_requests
-  WHERE lower(trim(target)) = 'settings' AND lower(trim(op)) = 'update' AND json_valid(body)
-    AND json_type(body) = 'OBJECT'),
+  WHERE lower(trim(target)) = 'settings' AND lower(trim(op)) = 'update' AND coalesce(try(json_type(body)) = 'OBJECT', false)),
 l AS (SELECT k, v FROM u QUALIFY row_number() OVER (PARTITION BY k ORDER BY "at" DESC, request_id DESC) = 1)
 SELECT s.setting_key, CASE WHEN l.k IS NOT NULL THEN l.v ELSE s.setting_value END AS setting_value, s.setting_type,
        (CASE WHEN l.k IS NOT NULL THEN l.v ELSE s.setting_value END) IS DISTINCT FROM s.setting_value AS changed

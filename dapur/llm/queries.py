@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dapur.llm import bpe, fingerprint, language, minhash, packing, quality, sharding, toxicity, wavelet
+from dapur.llm import bpe, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, wavelet
 from dapur.llm.sampling import fold, read_documents
 from dapur.llm.tokens import tokenizer_path
 
@@ -77,3 +77,8 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 def document_copies(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate component of every document, on sets of four-word shingles."""
     return minhash.near_duplicates(read_documents(spark, location), size=4)
+
+
+def passage_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too."""
+    return suffixes.repeated_passages(read_documents(spark, location)).withColumnRenamed("earlier", "earlier_doc_id")

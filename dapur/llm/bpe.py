@@ -62,8 +62,8 @@ class Vocabulary:
             self.ranks[pair] = rank
             self.made.setdefault(ids[left + right], (*pair, rank))
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         texts = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
         for token, number in chain(ids.items(), self.special.items()):
             texts[number] = token.encode() + b" "
@@ -90,7 +90,7 @@ class Vocabulary:
                 for a, until_a in self._edge(left, 1) for b, until_b in self._edge(right, 0))
         return known
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> list[int]:
         """Ids of one word; its bytes are looked up as characters, the last with the end of the word."""
         text = "".join(map(self.characters.__getitem__, word.encode())) + _END
         matches: list[list[tuple[int, int]]] = [[] for _ in text]
@@ -110,29 +110,29 @@ class Vocabulary:
             else:
                 starts.pop()
                 tokens.pop()
-        return tuple(tokens)
+        return tokens
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        ids: list[int] = []
+    def _encode_piece(self, piece: str) -> bytes:
+        ids: list[bytes] = []
         for part in self.cut_special(piece):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(np.int32(self.special[part]).tobytes())
                 continue
             plain = part if part.isascii() else unicodedata.normalize("NFC", part)
             lower = plain.lower() if plain.isascii() else "".join(map(str.lower, plain))
             for word in self.split(lower):
                 if (own := self.words.get(word)) is None:
-                    own = self.words[word] = self.encode_word(word)
-                ids += own
-        return tuple(ids)
+                    own = self.words[word] = np.array(self.encode_word(word), np.int32).tobytes()
+                ids.append(own)
+        return b"".join(ids)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text. White space is dropped, so pieces between blanks are encoded once each."""
         known, parts = self.known, text.split(" ")
         for part in parts:
             if part not in known:
                 known[part] = self._encode_piece(part)
-        ids = list(chain.from_iterable(map(known.__getitem__, parts)))
+        ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
         if len(known) > _KEPT_PIECES:
             known.clear(), self.words.clear(), self.compatible.clear()
         return ids
@@ -160,7 +160,7 @@ def encode(text: Column, path: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = vocabulary(path)
         for column in batches:
-            ids = [np.array(model.encode(x), np.int32) if (x := value.as_py()) else np.zeros(0, np.int32) for value in column]
+            ids = [model.encode(x) if (x := value.as_py()) else np.zeros(0, np.int32) for value in column]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 

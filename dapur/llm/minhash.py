@@ -4,8 +4,8 @@ Each of 128 buckets hashes a text's word shingles in its own way and keeps its
 smallest hash as a count of leading zeros and ten mantissa bits. Texts that
 agree in all registers of a band are candidates. Candidates are compared with
 one pivot per band value first; whatever is still apart is then compared
-within the band value, in blocks. The registers' estimate discards most pairs,
-and full sets confirm every link.
+with all that it could be linked to, in blocks. The registers' estimate
+discards most pairs, and full sets confirm every link.
 """
 
 from __future__ import annotations
@@ -116,35 +116,60 @@ def _likely(columns: list[Column], least: float) -> Column:
     return F.arrow_udf(run, "boolean").asNondeterministic()(*columns)
 
 
-def _pairs_in_blocks(members: DataFrame, least: float, percent: int) -> DataFrame:
-    """Likely pairs of different components among the members of each band value.
+def _short_set(text: Column, size: int) -> Column:
+    """A text's shingle set as sorted 32-bit hashes."""
+    def run(column: pa.Array) -> pa.Array:
+        sets = []
+        for _, n, docs, hashes in _shingles(column, size):
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            sets += [np.unique(own).tobytes() for own in np.split(short, np.searchsorted(docs, np.arange(1, n)))]
+        return pa.array(sets, pa.binary())
 
-    ``members`` has band, id, component, n and registers, and the number of
-    members. A band value is cut into blocks of about 1024 members, and each pair of
-    blocks is one task's work. A pair is given once, by the first band it shares.
+    return F.arrow_udf(run, "binary").asNondeterministic()(text)
+
+
+def _link_in_blocks(members: DataFrame, least: float, percent: int) -> DataFrame:
+    """Links that join components which share a cluster, found in blocks of about 1024 documents.
+
+    ``members`` has cluster, id, component, registers and set. Members of a
+    cluster's largest component needn't be compared with each other, so the
+    others ask and all answer. Each pair of blocks is one task's work, and it
+    returns only links that join what it hasn't joined yet, at most one per member.
     """
-    blocks = F.ceil(F.col("members") / _BLOCK)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    dealt = members.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
-        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component", "n", "registers")
+    sizes = members.groupBy("cluster", "component").count()
+    whole = sizes.groupBy("cluster").agg(F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("top")).select(
+        "cluster", F.ceil(F.col("all") / _BLOCK).alias("blocks"), F.ceil((F.col("all") - F.col("top.count")) / _BLOCK).alias("asking"), "top.component")
+    dealt = members.join(whole.withColumnRenamed("component", "largest"), "cluster").where("asking > 0")
+    row = ["cluster", "id", "component", "registers", "set"]
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    asks = dealt.where("component != largest").select(*row, F.lit(True).alias("asks"), own("asking").alias("i"), every("blocks").alias("j"))
+    answers = dealt.select(*row, F.lit(False).alias("asks"), own("blocks").alias("j"), every("asking").alias("i"))
 
     def run(table: pa.Table) -> pa.Table:
-        ids, component, n, block = (table[c].to_numpy() for c in ("id", "component", "n", "block"))
-        band = int(table["band"][0].as_py()) & 0xFF
+        ids, component, asks = (table[c].to_numpy() for c in ("id", "component", "asks"))
         stored = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
-        two = table["i"][0].as_py() != table["j"][0].as_py()
-        out: list[tuple[np.ndarray, np.ndarray]] = []
-        for k in range(len(ids)):
-            rest = np.arange(k + 1, len(ids))
-            sizes = 100 * np.minimum(n[k], n[rest]) >= percent * np.maximum(n[k], n[rest])
-            rest = rest[(component[rest] != component[k]) & sizes & ((block[rest] != block[k]) | (not two))]
+        sets = [np.frombuffer(x, np.uint32) for x in table["set"].to_pylist()]
+        n = np.array([len(x) for x in sets])
+        label = component.copy()
+        links = []
+        answering = np.flatnonzero(~asks)
+        for k in np.flatnonzero(asks):
+            rest = answering[label[answering] != label[k]]
+            rest = rest[100 * np.minimum(n[k], n[rest]) >= percent * np.maximum(n[k], n[rest])]
             rest = rest[estimate(stored[rest], stored[k]) >= least]
-            same = (stored[rest] == stored[k]).reshape(len(rest), BUCKETS // _BAND, _BAND).all(2)
-            rest = rest[same.argmax(1) == band] if len(rest) else rest
-            out.append((np.minimum(ids[k], ids[rest]), np.maximum(ids[k], ids[rest])))
-        return pa.table({"a": np.concatenate([x[0] for x in out]), "b": np.concatenate([x[1] for x in out])})
+            if not len(rest):
+                continue
+            values = np.concatenate([sets[j] for j in rest])
+            at = np.minimum(np.searchsorted(sets[k], values), n[k] - 1)
+            both = np.add.reduceat(sets[k][at] == values, np.cumsum(n[rest]) - n[rest], dtype=np.int64)
+            for j in rest[100 * both >= percent * (n[k] + n[rest] - both)]:
+                if label[j] != label[k]:
+                    links.append((ids[k], ids[j]))
+                    label[label == label[j]] = label[k]
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
-    return dealt.groupBy("band", "i", "j").applyInArrow(run, "a long, b long")
+    return asks.unionByName(answers).groupBy("cluster", "i", "j").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -162,11 +187,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     # equal sets first: one representative each, however many copies there are
     sets = materialise(sketches.where("n > 0").groupBy("x", "y").agg(F.min("id").alias("id")), "sets")
     distinct = materialise(sketches.join(sets.select("id"), "id", "left_semi").select("id", "n", "registers").dropDuplicates(["id"]), "distinct")
-    # a band's number stands in the last byte of its hash
-    band = [F.xxhash64(F.substring("registers", 2 * _BAND * k + 1, 2 * _BAND)).bitwiseAND(F.lit(-256)).bitwiseOR(F.lit(k))
-            for k in range(BUCKETS // _BAND)]
+    band = [F.xxhash64(F.lit(k), F.substring("registers", 2 * _BAND * k + 1, 2 * _BAND)) for k in range(BUCKETS // _BAND)]
     bands = materialise(distinct.select("id", F.explode(F.array(*band)).alias("band")), "bands")
-    shared = materialise(bands.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1"), "shared")
+    shared = materialise(bands.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").select("band", "pivot"), "shared")
     members = materialise(bands.join(shared, "band"), "members")
     involved = materialise(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "involved")
 
@@ -175,18 +198,20 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         both = pairs.join(left, "a").join(right, "b")
         return both.select("a", "b", _confirm(F.col("text_a"), F.col("text_b"), size, percent).alias("ok")).where("ok").select("a", "b")
 
-    pivots = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    pivots = materialise(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(), "pivots")
     stored = lambda c: distinct.select(F.col("id").alias(c), F.col("registers").alias(f"registers_{c}"))
     likely = pivots.join(stored("a"), "a").join(stored("b"), "b").select(
         "a", "b", _likely([F.col("registers_a"), F.col("registers_b")], least).alias("ok")).where("ok").select("a", "b")
     links = materialise(confirmed(likely), "links")
     found = materialise(components(links), "components")
-    # band values whose members are still apart
-    labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-    rest = labelled.join(apart, "band", "left_semi").join(distinct, "id").select("band", "members", "id", "component", "n", "registers")
-    more = materialise(confirmed(_pairs_in_blocks(rest, least, percent).distinct()), "more_links")
-    found = components(links.union(more))
+    # Candidates that no pivot linked: everything that shares band values, directly or not, is one cluster.
+    clusters = components(pivots).select("id", F.col("component").alias("cluster"))
+    labelled = materialise(clusters.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "clusters")
+    apart = labelled.groupBy("cluster").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("cluster")
+    rest = labelled.join(apart, "cluster", "left_semi").join(distinct.select("id", "registers"), "id").join(involved, "id").select(
+        "cluster", "id", "component", "registers", _short_set(F.col("text"), size).alias("set"))
+    more = materialise(_link_in_blocks(materialise(rest, "apart"), least, percent).distinct(), "more_links")
+    found = components(links.union(confirmed(more)))
     of_set = sets.join(found, "id", "left").select("x", "y", F.coalesce("component", "id").alias("component"))
     result = sketches.join(of_set, ["x", "y"], "left")
     component = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))

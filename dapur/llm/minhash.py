@@ -211,7 +211,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     rest = labelled.join(apart, "cluster", "left_semi").join(distinct.select("id", "registers"), "id").join(involved, "id").select(
         "cluster", "id", "component", "registers", _short_set(F.col("text"), size).alias("set"))
     more = materialise(_link_in_blocks(materialise(rest, "apart"), least, percent).distinct(), "more_links")
-    found = components(links.union(confirmed(more)))
+    more = materialise(confirmed(more), "late_links")
+    if not more.isEmpty():
+        found = components(links.union(more))
     of_set = sets.join(found, "id", "left").select("x", "y", F.coalesce("component", "id").alias("component"))
     result = sketches.join(of_set, ["x", "y"], "left")
     component = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))

@@ -60,10 +60,14 @@ def email_ok(c: str | Column) -> Column:
     return F.when(col(c).isNotNull(), col(c).rlike(EMAIL_PATTERN))
 
 
-def timestamp_round_trips(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """True when the value formatted as ``fmt`` parses back to the same instant."""
-    text = F.date_format(col(c), fmt)
-    back = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+def local_text(c: str | Column) -> Column:
+    """A local time as yyyy-MM-dd HH:mm:ss, whatever the session's time zone."""
+    return F.substring(col(c).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def timestamp_round_trips(c: str | Column) -> Column:
+    """True when the value written to the second parses back to the same value."""
+    back = local_text(c).try_cast("timestamp_ntz")
     return F.coalesce(col(c).isNotNull() & (back == col(c)), F.lit(False))
 
 
@@ -74,15 +78,25 @@ def rupiah(c: str | Column) -> Column:
 
 
 def day_text(c: str | Column, with_time: bool = False) -> Column:
-    fmt = "dd/MM/yyyy HH:mm" if with_time else "dd/MM/yyyy"
-    return F.coalesce(F.date_format(col(c), fmt), F.lit("-"))
+    return F.coalesce(_day_first(c, with_time), F.lit("-"))
+
+
+def _day_first(c: str | Column, with_time: bool) -> Column:
+    text = local_text(c)
+    day = F.concat(F.substring(text, 9, 2), F.lit("/"), F.substring(text, 6, 2), F.lit("/"), F.substring(text, 1, 4))
+    return F.concat(day, F.lit(" "), F.substring(text, 12, 5)) if with_time else day
+
+
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def age_text(c: str | Column, now: Column) -> Column:
     """Relative age in Indonesian, or the date and time once a week has passed."""
-    secs = F.timestamp_diff("SECOND", col(c), now)
+    then, now = col(c).cast("timestamp_ntz"), now.cast("timestamp_ntz")
+    secs = F.datediff(now, then) * 86400 + _second_of_day(now) - _second_of_day(then)
     out = None
     for bound, unit, word in AGE_UNITS:
         text = F.concat(F.floor(secs / F.lit(unit)).cast("string"), F.lit(f" {word} yang lalu"))
         out = F.when(secs < bound, text) if out is None else out.when(secs < bound, text)
-    return out.otherwise(F.date_format(col(c), "dd/MM/yyyy HH:mm"))
+    return out.otherwise(_day_first(c, with_time=True))

@@ -195,10 +195,13 @@ def format_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, location: str) -> DataFrame:
-    """Conformed orders, accepting the old creator column; the menu is conformed by the same
-    rules in the load job."""
+    """Write orders and menu conformed to the current schema, old column names accepted; returns the orders."""
     configure(spark)
-    return conform.conform_orders(conform.read_with_old_names(spark, location, "pos_orders"))
+    out = work_path(spark, "conform_schema")
+    for table in ("menu_dishes", "pos_orders"):
+        written = conform.conform(conform.read_with_old_names(spark, location, table), table)
+        written.write.mode("errorifexists").parquet(f"{out}/{table}")
+    return spark.read.schema(written.schema).parquet(f"{out}/pos_orders")
 
 
 def load_pos_tables(spark: SparkSession, location: str) -> DataFrame:

@@ -77,6 +77,33 @@ def next_ids(df: DataFrame, existing: DataFrame, id_col: str = "id", offset_col:
     return df.crossJoin(top).withColumn("new_id", F.col("_max_id") + F.col(offset_col)).drop("_max_id")
 
 
+def requested(table: DataFrame, requests: DataFrame, request_key: str, key: str = "id") -> DataFrame:
+    """The rows of ``table`` whose ``key`` some request names.
+
+    The requests are the small side of a semi join, so a few of them never
+    make a large table move.
+    """
+    wanted = requests.select(F.col(request_key).alias("_wanted")).filter(F.col("_wanted").isNotNull()).distinct()
+    return table.join(wanted, table[key] == F.col("_wanted"), "left_semi")
+
+
+def changed_rows(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of ``table`` named in ``changed`` (by ``id``), with its columns replacing theirs."""
+    cols = [c for c in changed.columns if c != "id"]
+    renamed = changed.select(F.col("id").alias("_cid"), *[F.col(c).alias(f"_n_{c}") for c in cols])
+    j = table.join(renamed, F.col("id") == F.col("_cid"), "inner")
+    return with_values(j, table.columns, {c: F.col(f"_n_{c}") for c in cols})
+
+
+def read_updated(base: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """``base`` as it stands after a batch: rows written under ``path`` replace those with their id or are added.
+
+    Reading changes nothing, so reading twice gives the same table.
+    """
+    changed = base.sparkSession.read.schema(base.schema).format(fmt).load(path)
+    return base.join(changed.select("id").distinct(), "id", "left_anti").select(base.columns).unionByName(changed)
+
+
 def with_values(df: DataFrame, columns: list[str], values: dict[str, F.Column]) -> DataFrame:
     """``df`` projected to ``columns`` in order, with some of them replaced by new values."""
     return df.select(*[values[c].alias(c) if c in values else F.col(c) for c in columns])

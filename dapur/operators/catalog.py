@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dapur import schemas
@@ -38,9 +38,9 @@ def _text(name: str) -> Column:
 
 
 def _money(name: str) -> Column:
-    """A body field as a non-negative money amount; null when absent or not numeric."""
+    """A body field as an exact number, any numeric notation; null when absent, not numeric or beyond 28 digits."""
     v = F.trim(json_field("body", name))
-    return F.when(v.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), v.try_cast("decimal(12,2)"))
+    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), v.try_cast("decimal(38,10)"))
 
 
 def _quarantine(decided: DataFrame) -> DataFrame:
@@ -73,11 +73,11 @@ def add_menu_items(db: PosTables) -> BatchChange:
     category_id = F.when(F.col("_has_id"), F.when(F.col("_cat_known"), F.col("_cid"))).otherwise(F.col("_name_id"))
     decided = j.select(
         "request_id", "at", "name", category_id.alias("category_id"),
-        F.col("_price").cast(schemas.MONEY).alias("price"), "is_available", "description", "image_url",
+        F.col("_price").try_cast(schemas.MONEY).alias("price"), "is_available", "description", "image_url",
         F.when(~F.col("_ok"), F.lit("bad_body"))
         .when(F.col("name").isNull(), F.lit("missing_name"))
         .when(category_id.isNull(), F.lit("unknown_category"))
-        .when(F.col("_price").isNull() | (F.col("_price") < 0), F.lit("bad_price"))
+        .when(F.col("_price").try_cast(schemas.MONEY).isNull() | (F.col("_price") < 0), F.lit("bad_price"))
         .alias("reject_reason"),
     )
     result = decided.select("request_id", "reject_reason", "name", "category_id", "price", "is_available")
@@ -211,6 +211,7 @@ def merge_settings(db: PosTables, defaults: DataFrame | Iterable[tuple[str, str,
             list(defaults), "setting_key string, setting_value string, setting_type string"
         )
     added = defaults.dropDuplicates(["setting_key"]).join(stored, "setting_key", "left_anti")
+    added = added.withColumn("setting_type", F.coalesce("setting_type", F.lit("string")))
     base = stored.withColumn("_stored", F.lit(True)).unionByName(added.withColumn("_stored", F.lit(False)))
     updates = catalog_of(db, "settings", "update").filter(is_json_object("body")).select(
         "request_id", "at", json_field("body", "setting_key").alias("setting_key"), _setting_value().alias("value"),
@@ -228,9 +229,15 @@ def merge_settings(db: PosTables, defaults: DataFrame | Iterable[tuple[str, str,
         F.when(F.col("_stored"), ~F.col("value").eqNullSafe(F.col("setting_value")))
         .otherwise(F.col("value").isNotNull()).alias("changed"),
     )
-    settings = db.pos_settings.join(result.select("setting_key", F.col("setting_value").alias("_v")), "setting_key", "right")
+    # Inserted defaults take the ids after the highest one; the list of defaults is short.
+    top = db.pos_settings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    new = added.crossJoin(top).select(
+        "setting_key", (F.col("_top") + F.row_number().over(Window.orderBy("setting_key"))).alias("_new_id"))
+    written = result.select("setting_key", F.col("setting_value").alias("_v"), F.col("setting_type").alias("_type"))
+    settings = db.pos_settings.join(written, "setting_key", "right").join(new, "setting_key", "left")
     return BatchChange(result, {
-        "pos_settings": with_values(settings, db.pos_settings.columns, {"setting_value": F.col("_v")}),
+        "pos_settings": with_values(settings, db.pos_settings.columns, {
+            "id": F.coalesce("id", "_new_id"), "setting_value": F.col("_v"), "setting_type": F.col("_type")}),
     })
 
 
@@ -238,13 +245,15 @@ def _fold(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
-def _with_first(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: 1 for the first request (by at, request_id) of its key, 2 for later ones.
+def _with_first(df: DataFrame, key: str, flag: str, eligible: Column) -> DataFrame:
+    """Add ``flag``: 1 for the first eligible request (by at, request_id) of its key, 2 for others.
+
+    Requests refused for another reason reserve nothing.
 
     The first request per key is a grouped minimum, so many requests on one
     key never gather in one task.
     """
-    first = first_per_key(df.filter(F.col(key).isNotNull()), key)
+    first = first_per_key(df.filter(F.col(key).isNotNull() & F.coalesce(eligible, F.lit(False))), key)
     return df.join(first, key, "left").withColumn(
         flag, F.when(F.col("request_id") == F.col("_first_request"), 1).otherwise(2)
     ).drop("_first_request")
@@ -284,7 +293,7 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     )
     used = db.dining_tables.select(_fold(F.col("table_number")).alias("_key"), F.lit(True).alias("_used")).distinct()
     tabs = tabs.withColumn("_key", _fold(F.col("table_number"))).join(used, "_key", "left")
-    tabs = _with_first(tabs, "_key", "_rank")
+    tabs = _with_first(tabs, "_key", "_rank", F.col("_ok") & (F.col("capacity") > 0) & F.col("_used").isNull())
     tabs = tabs.withColumn(
         "reject_reason",
         F.when(~F.col("_ok"), F.lit("bad_body"))
@@ -308,7 +317,10 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     for key in ("username", "email"):
         taken = db.staff.select(_fold(F.col(key)).alias(f"_{key}"), F.lit(True).alias(f"_{key}_used")).distinct()
         users = users.withColumn(f"_{key}", _fold(F.col(key))).join(taken, f"_{key}", "left")
-        users = _with_first(users, f"_{key}", f"_{key}_rank")
+    valid = (F.col("_ok") & F.col("username").isNotNull() & F.col("email").isNotNull() & F.col("role").isin(*schemas.STAFF_ROLES)
+             & F.col("_username_used").isNull() & F.col("_email_used").isNull())
+    users = _with_first(users, "_username", "_username_rank", valid)
+    users = _with_first(users, "_email", "_email_rank", valid & (F.col("_username_rank") == 1))
     users = users.withColumn(
         "reject_reason",
         F.when(~F.col("_ok"), F.lit("bad_body"))
@@ -332,6 +344,26 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     return BatchChange(decided.drop("at"), tables_out)
 
 
+def _refuse_broken_keys(db: PosTables, target: str, decided: DataFrame) -> DataFrame:
+    """Refuse patches that name an unknown category or a table number that another table has or takes first."""
+    passed = F.col("reject_reason").isNull()
+    if target == "menu_items":
+        categories = db.menu_categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_category"))
+        refused = passed & F.col("category_id").isNotNull() & F.col("_category").isNull()
+        return decided.join(categories, "category_id", "left").withColumn(
+            "reject_reason", F.when(refused, F.lit("unknown_category")).otherwise(F.col("reject_reason")))
+    if target != "tables":
+        return decided
+    numbers = db.dining_tables.groupBy(_fold(F.col("table_number")).alias("_number")).agg(F.min("id").alias("_holder"))
+    keyed = decided.withColumn("_number", _fold(F.col("table_number"))).join(numbers, "_number", "left")
+    free = passed & (F.col("_holder").isNull() | (F.col("_holder") == F.col("target_id")))
+    takers = keyed.filter(free & F.col("_number").isNotNull()).groupBy("_number").agg(
+        F.min(F.struct("at", "request_id", "target_id"))["target_id"].alias("_taker"))
+    refused = passed & F.col("_number").isNotNull() & ~(free & (F.col("_taker") == F.col("target_id")))
+    return keyed.join(takers, "_number", "left").withColumn(
+        "reject_reason", F.when(refused, F.lit("duplicate_table_number")).otherwise(F.col("reject_reason")))
+
+
 def patch_dimension(db: PosTables) -> BatchChange:
     """Partial updates of categories, dishes and tables.
 
@@ -339,6 +371,7 @@ def patch_dimension(db: PosTables) -> BatchChange:
     the stored value. A patch with no allowed field, an unknown id, or a
     value of the wrong type is refused. Patches on one row apply in
     (at, request_id) order, so the last non-null value of each field wins.
+    A dish can't move to an unknown category, nor a table take a number that is in use.
     """
     results, tables_out = [], {}
     for target, fields in PATCHABLE.items():
@@ -361,6 +394,7 @@ def patch_dimension(db: PosTables) -> BatchChange:
             .when(F.size("fields") == 0, F.lit("empty_patch"))
             .when(F.size("_bad") > 0, F.lit("bad_value")),
         )
+        decided = _refuse_broken_keys(db, target, decided)
         ok = decided.filter(F.col("reject_reason").isNull())
         final = ok.groupBy("target_id").agg(*[last_value(f).alias(f"_new_{f}") for f in fields],
                                             F.max("at").alias("_at"))

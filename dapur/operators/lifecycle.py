@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dapur import schemas
 from dapur.functions.expr import dedupe_lines, norm_enum, norm_status
-from dapur.operators.batch import BatchChange, first_per_key, last_at, last_value, next_ids, with_values
+from dapur.operators.batch import (BatchChange, changed_rows, first_per_key, last_at, last_value, next_ids, requested,
+                                   with_values)
 from dapur.operators.ordering import assign_payment_numbers
 from dapur.sources.requests import actions_of
 from dapur.sources.tables import PosTables
@@ -23,32 +24,22 @@ from dapur.sources.tables import PosTables
 PATCH_FIELDS = ("status", "customer_name", "customer_phone", "notes")
 
 
-def _known_orders(db: PosTables) -> DataFrame:
-    return db.pos_orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_known"))
-
-
 def _with_order_check(requests: DataFrame, db: PosTables) -> DataFrame:
-    return requests.join(_known_orders(db), "order_id", "left").withColumn(
+    known = requested(db.pos_orders.select("id"), requests, "order_id").select(
+        F.col("id").alias("order_id"), F.lit(True).alias("_known"))
+    return requests.join(known, "order_id", "left").withColumn(
         "reject_reason", F.when(F.col("_known").isNull(), F.lit("unknown_order"))
     )
 
 
-def changed_rows(table: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of ``table`` named in ``changed`` (by ``id``), with its columns replacing theirs."""
-    cols = [c for c in changed.columns if c != "id"]
-    renamed = changed.select(F.col("id").alias("_cid"), *[F.col(c).alias(f"_n_{c}") for c in cols])
-    j = table.join(renamed, F.col("id") == F.col("_cid"), "inner")
-    return with_values(j, table.columns, {c: F.col(f"_n_{c}") for c in cols})
-
-
 def _free_tables(db: PosTables, freed: DataFrame) -> DataFrame:
-    """Changed dining-table rows: each freed table becomes available (last change wins)."""
-    return (
+    """Changed dining-table rows, whole: each freed table becomes available (last change wins)."""
+    changed = (
         freed.filter(F.col("table_id").isNotNull())
         .groupBy("table_id").agg(F.max("at").alias("updated_at"))
-        .join(db.dining_tables.select(F.col("id").alias("table_id")), "table_id", "left_semi")
         .select(F.col("table_id").alias("id"), F.lit("available").alias("status"), "updated_at")
     )
+    return changed_rows(db.dining_tables, changed)
 
 
 def update_orders(db: PosTables) -> BatchChange:
@@ -88,7 +79,7 @@ def update_orders(db: PosTables) -> BatchChange:
 def cancel_orders(db: PosTables) -> BatchChange:
     """Cancel orders from any state; the last cancel of an order sets ``completed_at``."""
     reqs = _with_order_check(actions_of(db, "cancel"), db)
-    tables = db.pos_orders.select(F.col("id").alias("order_id"), "table_id")
+    tables = requested(db.pos_orders.select("id", "table_id"), reqs, "order_id").withColumnRenamed("id", "order_id")
     result = reqs.join(tables, "order_id", "left").select(
         "request_id", "order_id", "reject_reason",
         F.when(F.col("reject_reason").isNull(), F.col("table_id")).alias("freed_table"), "at",
@@ -112,7 +103,8 @@ def _kitchen_step(db: PosTables, action: str, before: str, after: str, stamp: bo
     reqs = _with_order_check(actions_of(db, action), db)
     ok = reqs.filter(F.col("reject_reason").isNull())
     first = first_per_key(ok, "order_id")
-    status = db.pos_orders.select(F.col("id").alias("order_id"), norm_status("status").alias("_st"))
+    status = requested(db.pos_orders.select("id", "status"), reqs, "order_id").select(
+        F.col("id").alias("order_id"), norm_status("status").alias("_st"))
     lines = dedupe_lines(db.pos_order_lines.select("id", "order_id", "status")
                          .join(first.select("order_id"), "order_id", "left_semi"))
     movable = (
@@ -162,7 +154,8 @@ def mark_ready(db: PosTables) -> BatchChange:
 def set_item_status(db: PosTables) -> BatchChange:
     """Set single lines to pending, preparing or ready; ready stamps ``prepared_at``."""
     reqs = actions_of(db, "item_status")
-    line_ids = db.pos_order_lines.select(F.col("id").alias("item_id")).distinct().withColumn("_line", F.lit(True))
+    line_ids = requested(db.pos_order_lines.select("id"), reqs, "item_id").distinct().select(
+        F.col("id").alias("item_id"), F.lit(True).alias("_line"))
     status = norm_status("status")
     decided = reqs.join(line_ids, "item_id", "left").select(
         "request_id", "item_id", status.alias("status"), "at",
@@ -195,7 +188,7 @@ def settle_payments(db: PosTables) -> BatchChange:
     are compared as exact decimals with a one-cent tolerance.
     """
     reqs = actions_of(db, "pay")
-    orders = db.pos_orders.select(
+    orders = requested(db.pos_orders.select("id", "total", "table_id", "order_type"), reqs, "order_id").select(
         F.col("id").alias("order_id"), F.col("total").alias("_total"), "table_id",
         norm_enum("order_type").alias("_type"), F.lit(True).alias("_known"),
     )

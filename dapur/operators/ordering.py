@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dapur import schemas
-from dapur.operators.batch import BatchChange, next_ids, rank_by_time
+from dapur.operators.batch import BatchChange, changed_rows, next_ids, rank_by_time
 from dapur.sources.requests import parse_order_requests
 from dapur.sources.tables import PosTables
 
-# Items per request stay below this, so line ids (from an item's place in its request) never overlap.
-MAX_LINES_PER_ORDER = 10_000
-
 
 def accepted_creates(db: PosTables) -> DataFrame:
     return parse_order_requests(db).filter(F.col("reject_reason").isNull())
@@ -46,7 +43,9 @@ def merge_cart_lines(requests: DataFrame) -> DataFrame:
 
 
 def _rate(r: Decimal):
-    return F.lit(str(r)).cast("decimal(10,4)")
+    """A rate as a literal with all its decimals."""
+    scale = max(0, -r.as_tuple().exponent)
+    return F.lit(format(r, "f")).cast(f"decimal({scale + 4},{scale})")
 
 
 def price_orders(requests: DataFrame, merged: DataFrame, tax: float | str = "0.10",
@@ -81,7 +80,7 @@ def _numbered(new: DataFrame, existing_max: DataFrame, prefix: str) -> DataFrame
     n = F.coalesce(F.col("base"), F.lit(0)) + F.col("rank")
     return (
         rank_by_time(new, "day").join(existing_max, "day", "left")
-        .select("request_id", F.format_string(f"{prefix}-%s-%04d", F.date_format("day", "yyyyMMdd"),
+        .select("request_id", F.format_string(f"{prefix}-%s-%04d", F.translate(F.col("day").cast("string"), "-", ""),
                                               n.cast("bigint")).alias("number"))
     )
 
@@ -205,11 +204,14 @@ def place_orders(db: PosTables, tax: float | str = "0.10", service: float | str
         F.lit(None).cast(schemas.TS).alias("completed_at"),
     )
     line_base = db.pos_order_lines.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_line"))
+    # Line ids come from an item's place in its request, spaced by the batch's longest list.
+    spacing = merged.agg(F.coalesce(F.max("first_position"), F.lit(1)).cast("bigint").alias("_spacing"))
     new_lines = (
         merged.join(good.select("request_id", "new_id", "at"), "request_id")
         .crossJoin(line_base)
+        .crossJoin(spacing)
         .select(
-            (F.col("_max_line") + F.col("request_id") * MAX_LINES_PER_ORDER + F.col("first_position")).alias("id"),
+            (F.col("_max_line") + F.col("request_id") * F.col("_spacing") + F.col("first_position")).alias("id"),
             F.col("new_id").alias("order_id"), "menu_item_id", "quantity", "price",
             (F.col("price") * F.col("quantity")).cast(schemas.MONEY).alias("subtotal"), "notes",
             F.lit("pending").alias("status"), F.lit(None).cast("bigint").alias("prepared_by"),
@@ -224,7 +226,7 @@ def place_orders(db: PosTables, tax: float | str = "0.10", service: float | str
     )
     quarantine = decided.filter(~accepted).select("request_id", "at", F.col("reason").alias("reject_reason"))
     return BatchChange(result, {"pos_orders": new_orders, "pos_order_lines": new_lines,
-                                "dining_tables": occupied, "quarantine": quarantine})
+                                "dining_tables": changed_rows(db.dining_tables, occupied), "quarantine": quarantine})
 
 
 __all__ = ["accepted_creates", "assign_order_numbers", "assign_payment_numbers", "merge_cart_lines",

@@ -54,7 +54,7 @@ def list_menu(
 def _contains(c: str | Column, term: str, wildcards: bool) -> Column:
     lowered = F.lower(F.col(c) if isinstance(c, str) else c)
     if wildcards:
-        return lowered.like("%" + term.lower() + "%")
+        return lowered.like("%" + term.lower().replace("\\", "\\\\") + "%")
     return lowered.contains(F.lit(term.lower()))
 
 

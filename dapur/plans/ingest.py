@@ -21,7 +21,7 @@ from dapur.operators.audit import check_constraints
 from dapur.sources.conform import conform
 from dapur.sources.tables import PosTables, load_tables
 
-# Fact tables and the time column that names their day partition (order lines take their order's day).
+# Fact tables and the time column that names their day partition (lines and payments take their order's day).
 DAY_COLUMN = {
     "pos_orders": "created_at",
     "pos_order_lines": "created_at",
@@ -56,10 +56,10 @@ def order_days(db: PosTables) -> DataFrame:
 def write_curated(df: DataFrame, path: str, table: str, days: DataFrame | None = None) -> DataFrame:
     """Write one curated table; returns the written rows read back with their schema.
 
-    Order lines are partitioned by their order's day (joined from ``days``),
-    so a day's orders and lines sit in matching partitions.
+    Lines and payments are partitioned by their order's day (joined from
+    ``days``), so a day's orders, lines and payments sit in matching partitions.
     """
-    if table == "pos_order_lines" and days is not None:
+    if table in ("pos_order_lines", "pos_payments") and days is not None:
         df = df.join(days, "order_id", "left").select(*df.columns, "day")
         df.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
     elif table in DAY_COLUMN:

@@ -2,13 +2,12 @@
 
 Jobs that write intermediate or output tables put them under the folder
 the cluster names in ``spark.checkpoint.dir``; only when that setting is
-absent (a local test session) is a fresh local folder chosen.
+absent (a local session) do they go below the session's warehouse folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder;
-    a local session without one gets a new temporary folder, recorded in the
-    session so later calls agree.
+    a local session without one uses a folder below ``spark.sql.warehouse.dir``,
+    recorded in the session so later calls agree.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="dapur-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

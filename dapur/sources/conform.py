@@ -22,7 +22,13 @@ RENAMED = {
     "menu_dishes": {"image": "image_url"},
 }
 
-# Defaults for missing or null values, per table (column -> SQL literal).
+# Columns whose nulls take the default too; in other columns a null is a value and passes unchanged.
+FILLED = {
+    "pos_orders": {"order_type", "status", "discount", "service_charge"},
+    "menu_dishes": {"is_available", "spicy_level"},
+}
+
+# Defaults of columns that a stored table lacks, per table (column -> SQL literal).
 DEFAULTS = {
     "pos_orders": {"order_type": "dine_in", "status": "pending", "discount": 0, "service_charge": 0,
                    "subtotal": 0, "tax": 0, "total": 0},
@@ -66,7 +72,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         c = F.col(name).cast(dtype) if name in present else F.lit(None).cast(dtype)
         if name in enums:
             c = norm_enum(c)
-        if name in defaults:
+        if name in defaults and (name not in present or name in FILLED.get(table, ())):
             c = F.coalesce(c, F.lit(defaults[name]).cast(dtype))
         if name == "updated_at" and "created_at" in {f.name for f in declared.fields}:
             created = F.col("created_at").cast(dtype) if "created_at" in present else F.lit(None).cast(dtype)

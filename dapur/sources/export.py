@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from dapur import schemas
 from dapur.functions.expr import dedupe_lines, in_period, parse_date
+from dapur.functions.text import local_text
 from dapur.operators.views import empty_like, nested_lines
 from dapur.sources.tables import PosTables
 
@@ -94,7 +95,7 @@ def export_transactions_csv(db: PosTables, path: str, start=None, end=None) -> s
         .orderBy(F.desc("created_at"), F.desc("id"))
         .select(
             F.col("order_number").alias("Order Number"),
-            F.date_format("created_at", TIME_FORMAT).alias("Date Time"),
+            local_text("created_at").alias("Date Time"),
             F.col("customer_name").alias("Customer"), F.col("order_type").alias("Type"),
             F.col("status").alias("Status"), F.col("subtotal").alias("Subtotal"), F.col("tax").alias("Tax"),
             F.col("service_charge").alias("Service"), F.col("total").alias("Total"), "Table", "Cashier",
@@ -144,4 +145,4 @@ def _write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back with its declared schema, text exactly as written."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)

@@ -162,18 +162,32 @@ def run_late_orders(spark: SparkSession, source: str, out: str, minutes: int = 3
     """Keep ``out/state`` as each order's state at its lateness deadline.
 
     Only changes that happened by the deadline count, so a change arriving
-    late can still correct an order's state, and each order yields at most
-    one alert row.
+    late can still correct an order's state. Each order that is late when a
+    batch ends gets one row in ``out/alerts``, ever: a restart or a replayed
+    batch adds none, and a later correction changes the state, not the alert.
     """
     state, ckpt = _stream_paths(spark, out)
-    sink = StateLog(state, keep=lambda df: df["changed_at"] <= late_deadline(minutes))
+    alerts = f"{out.rstrip('/')}/alerts"
+
+    def alert(days: DataFrame, batch_id: int) -> None:
+        rows = latest_per_order(spark.read.parquet(state).join(days, "day", "left_semi"))
+        late = _late(rows, minutes)
+        sent = _read_if_exists(spark, alerts)
+        if sent is not None:
+            late = late.join(sent.select("order_id"), "order_id", "left_anti")
+        late.write.mode("append").parquet(alerts)
+
+    sink = StateLog(state, keep=lambda df: df["changed_at"] <= late_deadline(minutes), after_append=alert)
     _run(read_change_stream(spark, source, max_files_per_trigger), sink, ckpt)
     return state
 
 
 def late_orders_table(spark: SparkSession, state: str, minutes: int = 30) -> DataFrame:
     """One alert per order whose state at its deadline is pending or preparing."""
-    rows = current_state(spark, state)
+    return _late(current_state(spark, state), minutes)
+
+
+def _late(rows: DataFrame, minutes: int) -> DataFrame:
     return rows.filter(F.lower(F.trim("status")).isin(*schemas.OPEN_FOR_KITCHEN)).select(
         "order_id", "created_at", late_deadline(minutes).alias("late_at"), F.col("status").alias("status_at_late")
     )

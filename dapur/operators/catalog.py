@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dapur import schemas
 from dapur.functions.expr import dedupe_lines, norm_status
 from dapur.operators.batch import BatchChange, first_per_key, last_value, next_ids, with_values
+from dapur.sources.menu_csv import import_menu_csv
 from dapur.sources.requests import catalog_of, is_json_object, json_field, json_integer
 from dapur.sources.tables import PosTables
 
@@ -93,6 +94,31 @@ def add_menu_items(db: PosTables) -> BatchChange:
     return BatchChange(result, {"menu_dishes": new_dishes, "quarantine": _quarantine(decided)})
 
 
+def add_imported_dishes(db: PosTables) -> BatchChange:
+    """Append the accepted lines of uploaded menu files; an upload without any is refused.
+
+    Ids follow the table's highest one, spaced by the longest upload of the batch.
+    """
+    uploads = catalog_of(db, "menu_items", "import")
+    lines = import_menu_csv(db)
+    good = lines.filter(F.col("reject_reason").isNull())
+    counts = good.groupBy("request_id").agg(F.count(F.lit(1)).alias("dishes_added"))
+    decided = uploads.join(counts, "request_id", "left").select(
+        "request_id", "at", F.coalesce("dishes_added", F.lit(0)).alias("dishes_added"),
+        F.when(~is_json_object("body"), F.lit("bad_body")).when(F.col("dishes_added").isNull(), F.lit("no_valid_line")).alias("reject_reason"))
+    top = db.menu_dishes.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    spacing = good.agg(F.coalesce(F.max("line_no"), F.lit(1)).cast("bigint").alias("_spacing"))
+    new = good.join(uploads.select("request_id", "at"), "request_id").crossJoin(top).crossJoin(spacing)
+    values = {
+        "id": F.col("_top") + F.col("request_id") * F.col("_spacing") + F.col("line_no"),
+        **{c: F.col(c) for c in ("category_id", "name", "description", "price")},
+        "is_available": F.lit(True), "is_featured": F.lit(False), "preparation_time": F.lit(15), "spicy_level": F.lit("none"),
+        "created_at": F.col("at"), "updated_at": F.col("at"),
+    }
+    dishes = new.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.ALL_TABLES["menu_dishes"].fields])
+    return BatchChange(decided.drop("at"), {"menu_dishes": dishes, "quarantine": _quarantine(decided)})
+
+
 def _delete_requests(db: PosTables, target: str) -> DataFrame:
     reqs = catalog_of(db, target, "delete")
     return reqs.select(
@@ -235,7 +261,13 @@ def merge_settings(db: PosTables, defaults: DataFrame | Iterable[tuple[str, str,
         "setting_key", (F.col("_top") + F.row_number().over(Window.orderBy("setting_key"))).alias("_new_id"))
     written = result.select("setting_key", F.col("setting_value").alias("_v"), F.col("setting_type").alias("_type"))
     settings = db.pos_settings.join(written, "setting_key", "right").join(new, "setting_key", "left")
+    keys = base.select("setting_key", F.lit(True).alias("_known"))
+    asked = catalog_of(db, "settings", "update").select(
+        "request_id", is_json_object("body").alias("_ok"), json_field("body", "setting_key").alias("setting_key"))
+    requests = asked.join(keys, "setting_key", "left").select("request_id", F.when(~F.col("_ok"), F.lit("bad_body")).when(
+        F.col("_known").isNull(), F.lit("unknown_setting")).alias("reject_reason"))
     return BatchChange(result, {
+        "requests": requests,
         "pos_settings": with_values(settings, db.pos_settings.columns, {
             "id": F.coalesce("id", "_new_id"), "setting_value": F.col("_v"), "setting_type": F.col("_type")}),
     })
@@ -410,5 +442,5 @@ def patch_dimension(db: PosTables) -> BatchChange:
     return BatchChange(decided.drop("at"), tables_out)
 
 
-__all__ = ["add_dimension_rows", "add_menu_items", "delete_categories", "delete_menu_items", "delete_tables",
+__all__ = ["add_dimension_rows", "add_imported_dishes", "add_menu_items", "delete_categories", "delete_menu_items", "delete_tables",
            "merge_settings", "patch_dimension"]

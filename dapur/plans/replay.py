@@ -32,6 +32,7 @@ STEPS: list[tuple[str, str, Callable[[PosTables], BatchChange], dict[str, str]]]
     ("catalog", "add_dimension_rows", catalog.add_dimension_rows,
      {"menu_categories": "append", "dining_tables": "append", "staff": "append"}),
     ("catalog", "add_menu_items", catalog.add_menu_items, {"menu_dishes": "append"}),
+    ("catalog", "import_menu_csv", catalog.add_imported_dishes, {"menu_dishes": "append"}),
     ("catalog", "patch_dimension", catalog.patch_dimension,
      {"menu_categories": "replace", "menu_dishes": "replace", "dining_tables": "replace"}),
     ("catalog", "delete_categories", catalog.delete_categories, {"menu_categories": "replace"}),
@@ -85,6 +86,7 @@ def _catalog_events(db: PosTables, changes: dict[str, BatchChange]) -> DataFrame
                            F.lit(True).alias("exists"))
 
     return (added("add_menu_items", "menu_dishes", "dish")
+            .unionByName(added("import_menu_csv", "menu_dishes", "dish"))
             .unionByName(added("add_dimension_rows", "dining_tables", "table"))
             .unionByName(deleted("delete_menu_items", "dish_id", "dish"))
             .unionByName(deleted("delete_tables", "table_id", "table")))
@@ -131,8 +133,7 @@ def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
     outcomes, changes = [], {}
     for source, step, op, kinds in STEPS:
         change = changes[step] = _settled(op(db))
-        if step != "merge_settings":
-            outcomes.append(_outcomes(step, source, change.result))
+        outcomes.append(_outcomes(step, source, change.tables.get("requests", change.result)))
         # Small dimension tables are materialised after each step so later steps start from
         # short plans; the fact tables stay lazy until the new orders are appended.
         db = db.replace(**{

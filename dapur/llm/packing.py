@@ -116,9 +116,9 @@ def pack(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str = "t
 
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                for own, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                for own, ids in zip(part.column(0).to_pylist(), encode(part.column(1)), strict=True):
                     keys.append(own), held.append(ids + end)
                     waiting += len(ids) // 4 + 1
                     if waiting >= windows_at_once * window:

@@ -2,18 +2,21 @@
 
 Byte-pair encoding never merges across the blank before a word. So a text is
 cut there, each different piece is encoded once by the tokenizers library, and
-a text's ids are those of its pieces, joined. The result equals encoding the
-whole text at once.
+a text's ids are those of its pieces, joined. Plain pieces such as "end.\\nNext"
+are cut further, into letters, marks and line breaks. The result equals
+encoding the whole text at once.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 _KEPT_PIECES = 1 << 20
@@ -25,7 +28,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 # White space beside a blank, or at either end; elsewhere a blank is a safe place to cut.
-_IRREGULAR = re.compile(r" \s|\s |^\s|\s$")
+_SPACE = r"[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]"
+_IRREGULAR = f" {_SPACE}|{_SPACE} |^{_SPACE}|{_SPACE}$"
+# Pieces of letters, some marks and single line breaks, which byte-pair encoding never joins with one another. The
+# letters are Latin and Cyrillic ones that stay single letters when normalised and in lower case.
+_PLAIN = regex.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]+| ?[.,;:!?$%&*#]+|(?<=\S)\n(?=\S))+")
+_PIECES_A_CALL = 1000
 
 
 def _cut_irregular(text: str) -> list[str]:
@@ -48,49 +56,62 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A special token cuts a text before anything else does, so it can stand between pieces encoded in one call.
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.between_id = next(number for number, token in special.items() if not (token.lstrip or token.rstrip or token.single_word))
+        self.between = special[self.between_id].content
         self.known: dict[str, bytes] = {}
-        self.marks = {mark: self._join([mark]) for mark in ".,"}
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null texts are empty."""
         if len(self.known) > _KEPT_PIECES:
             self.known.clear()
-        known, result = self.known, []
-        for text in texts:
-            if not text:
-                result.append(b"")
-            elif _IRREGULAR.search(text):
-                result.append(self._join(_cut_irregular(text)))
-            else:
-                # keys of behind-a-blank pieces lack the blank; a text's first piece is marked instead
-                first, *rest = text.split(" ")
-                try:
-                    ids = [*map(known.__getitem__, rest)]
-                except KeyError:
-                    self._learn({part for part in rest if part not in known})
-                    ids = [*map(known.__getitem__, rest)]
-                result.append(self._join([first]) + b"".join(ids))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        irregular = pc.match_substring_regex(texts, _IRREGULAR)
+        result = self._regular(pc.if_else(irregular, "", texts))
+        for k in np.flatnonzero(irregular.to_numpy(zero_copy_only=False)).tolist():
+            result[k] = b"".join(self._look_up(_cut_irregular(texts[k].as_py())))
         return result
 
-    def _join(self, cut: list[str]) -> bytes:
-        """Ids of pieces that stand as they are, with or without a blank."""
-        lists = self.tokenizer.encode_batch_fast(cut, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(coded.ids for coded in lists), "<u4").tobytes()
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode pieces that stand behind a blank."""
-        # A full stop or comma behind a letter or digit is a unit of its own, so "word," is "word" and ",".
+    def _regular(self, texts: pa.Array) -> list[bytes]:
+        """Ids of texts that can be cut at every blank; each different piece of them is looked up once."""
+        cut = pc.split_pattern(texts, " ")
+        coded = cut.flatten().dictionary_encode()
+        pieces, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        starts = cut.offsets.to_numpy()
+        first = [pieces[k] for k in which[starts[:-1]]]  # the only pieces without a blank before them
+        which[starts[:-1]] = len(pieces) + np.arange(len(first))
+        ids = self._look_up([" " + piece for piece in pieces] + first)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        joined = np.frombuffer(b"".join(ids), "<u4")[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)]
+        return [joined[a:b].tobytes() for a, b in pairwise(ends[starts].tolist())]
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that stand as they are, blanks included."""
         known = self.known
-        marked = [part for part in new if part[-1] in self.marks and part[-2:-1].isalnum()]
-        new.difference_update(marked)
-        new.update(part[:-1] for part in marked if part[:-1] not in known)
-        some = list(new)
-        lists = [coded.ids for coded in self.tokenizer.encode_batch_fast([" " + part for part in some], add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), "<u4").tobytes()
-        ends = list(accumulate(map(len, lists), initial=0))
-        known.update((part, ids[4 * a:4 * b]) for part, a, b in zip(some, ends, ends[1:], strict=False))
-        for part in marked:
-            known[part] = known[part[:-1]] + self.marks[part[-1]]
+        new = {piece for piece in pieces if piece not in known}
+        if new:
+            cut = {piece: units for piece in new if not piece[1:].isalpha() and (found := _PLAIN.fullmatch(piece)) and len(units := found.captures(1)) > 1}
+            self._learn([*{unit for units in cut.values() for unit in units if unit not in known} | (new - cut.keys())])
+            known.update((piece, b"".join(map(known.__getitem__, units))) for piece, units in cut.items())
+        return [*map(known.__getitem__, pieces)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces, many in one call."""
+        for at in range(0, len(new), _PIECES_A_CALL):
+            some = new[at:at + _PIECES_A_CALL]
+            ids = self._encode(self.between.join(some))
+            cuts = (4 * np.flatnonzero(ids == self.between_id)).tolist()
+            if len(cuts) == len(some) - 1:
+                stored = ids.tobytes()
+                self.known.update((piece, stored[a + 4:b]) for piece, (a, b) in zip(some, pairwise([-4, *cuts, len(stored)]), strict=True))
+            else:  # a piece holds the special token itself
+                self.known.update((piece, self._encode(piece).tobytes()) for piece in some)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @lru_cache(maxsize=2)

@@ -152,9 +152,9 @@ def write_shards(docs: DataFrame, out: str, tokenizer: str, *, key: str = "doc_i
         waiting = 0
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                for own, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                for own, ids in zip(part.column(0).to_pylist(), encode(part.column(1)), strict=True):
                     tokens = np.frombuffer(ids + end, "<u4")
                     keys.append(own), held.append(tokens.astype(np.uint16) if tokens.max() < 1 << 16 else tokens), sizes.append(len(tokens))
                     waiting += len(tokens)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dapur.operators import audit, catalog, changelog, kitchen, lifecycle, ordering, reports, views
 from dapur.operators.batch import BatchChange
-from dapur.runtime import configure, work_path
+from dapur.runtime import checkpoint_root, configure, work_path
 from dapur.plans import ingest, replay, screens
 from dapur.sources import conform, export, menu_csv, requests
 from dapur.sources.tables import PosTables, load_tables, table_inventory
@@ -349,7 +349,7 @@ def export_report_json(spark: SparkSession, location: str) -> DataFrame:
 
 def ingest_pos_snapshot(spark: SparkSession, location: str) -> DataFrame:
     configure(spark)
-    return ingest.ingest_pos_snapshot(spark, location, work_path(spark, "ingest_pos_snapshot"))
+    return ingest.ingest_pos_snapshot(spark, location, f"{checkpoint_root(spark).rstrip('/')}/dapur/pos_snapshot")
 
 
 def apply_request_log(spark: SparkSession, location: str) -> DataFrame:

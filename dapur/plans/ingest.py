@@ -6,13 +6,16 @@ written under ``out``. Exact repeated order lines and change-log rows
 collapse; nothing else is dropped. Fact tables are partitioned by the day
 of their event time; a rebalance before each write lets adaptive execution
 split a busy day into several files instead of one oversized task. The
-constraint audit is written beside the tables. Each run writes into a new
-``out`` folder (an existing one is an error, never overwritten), and the
-same input always gives the same tables.
+constraint audit is written beside the tables. Each run writes a new version
+below ``out`` and, once all its tables are complete, names it the current one,
+so a re-run replaces what readers see, a failed run changes nothing, and
+readers of the version before are not disturbed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,9 @@ DAY_COLUMN = {
     "order_changes": "created_at",
 }
 
+# One row for each complete run; the latest names the current version.
+RUNS_SCHEMA = "version string, finished_at timestamp"
+
 # Keys whose exact repeats collapse; other tables keep every row.
 DEDUPE_KEYS = {
     "pos_order_lines": ["order_id", "id"],
@@ -70,16 +76,26 @@ def write_curated(df: DataFrame, path: str, table: str, days: DataFrame | None =
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def current_version(spark: SparkSession, out: str) -> str:
+    """The folder with the tables of the last complete run below ``out``."""
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{out.rstrip('/')}/runs")
+    return f"{out.rstrip('/')}/versions/{runs.agg(F.max(F.struct('finished_at', 'version'))['version']).first()[0]}"
+
+
 def ingest_pos_snapshot(spark: SparkSession, location: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Load, conform, de-duplicate, audit and write every table; one count row per table."""
     db = load_tables(spark, location, fmt, strict=True)
+    version = uuid.uuid4().hex
+    folder = f"{out.rstrip('/')}/versions/{version}"
     counts = []
     for table in schemas.ALL_TABLES:
-        path = f"{out.rstrip('/')}/{table}"
+        path = f"{folder}/{table}"
         rows_out = write_curated(curated(db, table), path, table, order_days(db)).count()
         rows_in = db[table].count()
         counts.append((table, rows_in, rows_out, rows_in - rows_out))
-    check_constraints(db).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_constraint_audit")
+    check_constraints(db).write.mode("errorifexists").parquet(f"{folder}/_constraint_audit")
+    spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("finished_at")).write.mode(
+        "append").parquet(f"{out.rstrip('/')}/runs")
     return spark.createDataFrame(
         counts, "table_name string, rows_in bigint, rows_out bigint, duplicates_removed bigint"
     )

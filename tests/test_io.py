@@ -39,22 +39,24 @@ def test_stored_type_mismatch_is_an_error(spark):
         table_inventory(load_tables(spark, bad, strict=True), ["menu_categories"]).collect()
 
 
-def test_ingest_drops_only_exact_repeats_and_is_repeatable(spark, folder):
-    out1 = os.path.join(tempfile.mkdtemp(prefix="dapur-ingest-"), "run")
-    out2 = os.path.join(tempfile.mkdtemp(prefix="dapur-ingest-"), "run")
-    first = {r["table_name"]: tuple(r)[1:] for r in ingest.ingest_pos_snapshot(spark, folder, out1).collect()}
+def test_ingest_drops_only_exact_repeats_and_replaces_the_version_before(spark, folder):
+    out = os.path.join(tempfile.mkdtemp(prefix="dapur-ingest-"), "run")
+    first = {r["table_name"]: tuple(r)[1:] for r in ingest.ingest_pos_snapshot(spark, folder, out).collect()}
     assert first["pos_order_lines"] == (8, 7, 1)
     assert first["order_changes"] == (10, 9, 1)
     assert first["pos_orders"] == (7, 7, 0) and len(first) == 12
-    ingest.ingest_pos_snapshot(spark, folder, out2)
+    before = ingest.current_version(spark, out)
+    ingest.ingest_pos_snapshot(spark, folder, out)
+    now = ingest.current_version(spark, out)
+    assert now != before
     for table in ("pos_orders", "pos_order_lines", "menu_dishes"):
-        a = sorted(map(tuple, spark.read.parquet(os.path.join(out1, table)).collect()))
-        b = sorted(map(tuple, spark.read.parquet(os.path.join(out2, table)).collect()))
+        a = sorted(map(tuple, spark.read.parquet(f"{before}/{table}").collect()))
+        b = sorted(map(tuple, spark.read.parquet(f"{now}/{table}").collect()))
         assert a == b
-    statuses = {r["status"] for r in spark.read.parquet(os.path.join(out1, "pos_orders")).collect()}
+    statuses = {r["status"] for r in spark.read.parquet(f"{now}/pos_orders").collect()}
     assert "cancelled" in statuses and "Cancelled" not in statuses
-    assert glob.glob(os.path.join(out1, "pos_orders", "day=*"))
-    assert spark.read.parquet(os.path.join(out1, "_constraint_audit")).count() == 71
+    assert glob.glob(f"{now}/pos_orders/day=*")
+    assert spark.read.parquet(f"{now}/_constraint_audit").count() == 71
 
 
 def test_json_export_round_trip_keeps_text(spark, folder):

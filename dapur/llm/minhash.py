@@ -89,6 +89,28 @@ def sketch(text: Column, size: int) -> Column:
     return F.arrow_udf(run, "n long, x long, y long, registers binary").asNondeterministic()(text)
 
 
+def smallest_hashes(text: Column, size: int, n: int) -> Column:
+    """Smallest hash of a text's shingles in each of ``n`` orders, as an array of longs that differ between orders.
+
+    Two texts share each of them with a probability equal to their sets'
+    similarity. Texts without a word have an empty array.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            found, filled = [np.zeros((0, n), np.int64)], [np.zeros(0, bool)]
+            for _, texts, docs, hashes in _shingles(column, size):
+                own = np.bincount(docs, minlength=texts)
+                filled.append(own > 0)
+                if len(hashes):
+                    firsts, short = (np.cumsum(own) - own)[own > 0], (hashes >> np.uint64(32)).astype(np.uint32)
+                    found.append(np.stack([np.minimum.reduceat(short * m, firsts).astype(np.int64) * n + k
+                                           for k, m in enumerate(_MULTIPLIERS[:n])], 1))
+            offsets = np.concatenate([[0], np.cumsum(np.concatenate(filled) * n)])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found).ravel()))
+
+    return F.arrow_udf(run, "array<long>").asNondeterministic()(text)
+
+
 def _confirm(a: Column, b: Column, size: int, percent: int) -> Column:
     """Whether two texts' full shingle sets are similar enough."""
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -2,9 +2,9 @@
 
 Only suffixes at content-selected positions are kept: a position counts if its
 four-word hash is the smallest of some 35 in a row, so equal passages select equal
-positions. Suffixes are compared by the hashes of their next two eight-word
-blocks, sorted over the whole corpus, and each is compared with its
-neighbour from another document. A match is then extended word by word to
+positions. Only around suffixes whose next two eight-word blocks stand in several
+documents, every window of the least length is hashed whole and matched with
+the earliest document that has it. A match is then extended word by word to
 both sides in the two texts.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dapur.llm.sampling import materialise
@@ -69,53 +69,48 @@ def sparse_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(run, "a long, b long, id long, position int")
 
 
-def matching_neighbours(suffixes: DataFrame) -> DataFrame:
-    """For every suffix that an earlier document has too: (id, position, other, other_position) of its neighbour there.
+def _windows_around(selected: DataFrame, min_words: int) -> DataFrame:
+    """(window, id, position, lead) of every window of ``min_words`` words that holds the beginning of a selected suffix.
 
-    The sorted suffixes are cut into ranges that may end inside a row of equal
-    ones, so a passage that very many documents share is spread over tasks. Each
-    range reports its ends, and those few rows are compared afterwards.
+    ``selected`` has id, text and positions. ``position`` is the first selected
+    one in the window and ``lead`` the number of words before it there.
     """
-    order = ["a", "b", "id", "position"]
+    reach = min_words - 2 * _BLOCK + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carry = None  # the last suffix so far, with its partner
         for batch in batches:
-            if not len(batch):
-                continue
-            a, b, ids, position = (column.to_numpy() for column in batch.columns)
-            same_key = np.append(False, (a[1:] == a[:-1]) & (b[1:] == b[:-1]))
-            same_id = same_key & np.append(False, ids[1:] == ids[:-1])
-            start = np.maximum.accumulate(np.where(same_id, 0, np.arange(len(a))))  # of the rows with this key and document
-            before = np.maximum(start - 1, 0)
-            other, other_position = np.where(same_key[start], ids[before], -1), np.where(same_key[start], position[before], -1)
-            known = same_key[start]
-            edge = np.zeros(len(a), np.int32)
-            first = start == 0
-            if carry is None:
-                edge[first] = 1
-            elif carry[:2] == (a[0], b[0]):
-                partner = carry[4:] if carry[2] == ids[0] else (carry[2], carry[3], True, 0)
-                other[first], other_position[first], known[first], edge[first] = partner
-            carry = (a[-1], b[-1], ids[-1], position[-1], other[-1], other_position[-1], known[-1], edge[-1])
-            keep = known | (edge > 0)
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (a, b, ids, position, other, other_position, known, edge)], names)
-        if carry is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*carry[:7], np.int32(2))], names)
-
-    names = ["a", "b", "id", "position", "other", "other_position", "known", "edge"]
-    sorted_rows = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = materialise(sorted_rows.mapInArrow(
-        run, "a long, b long, id long, position int, other long, other_position int, known boolean, edge int"), "neighbours")
-    # A range's first rows follow the last row of the range before; there are a few such rows per range.
-    ends = Window.partitionBy("a", "b").orderBy("id", "position", "edge")
-    earlier = F.last(F.when((F.col("edge") == 2), F.struct("id", "position", "other", "other_position", "known")), True).over(
-        ends.rowsBetween(Window.unboundedPreceding, -1))
-    joined = found.where("edge > 0").withColumn("e", earlier).where("edge = 1 and not known and e is not null").select(
-        "id", "position", F.when(F.col("e.id") != F.col("id"), F.struct("e.id", "e.position")).when(
-            F.col("e.known"), F.struct(F.col("e.other").alias("id"), F.col("e.other_position").alias("position"))).alias("p"))
-    return found.where("known and edge = 0").select("id", "position", "other", "other_position").union(
-        joined.where("p is not null").select("id", "position", "p.id", "p.position"))
+            for row, data, offsets in text_slices(batch.column(1)):
+                words = find_words(data, offsets)
+                hashes, whole = windows(words.hashes(), words.firsts, min_words)
+                own = batch.column(2).slice(row, len(offsets) - 1)
+                at = np.sort(np.repeat(words.firsts[:-1], own.value_lengths().to_numpy()) + own.flatten().to_numpy())
+                starts = np.flatnonzero(whole)
+                after = np.searchsorted(at, starts)
+                starts, after = starts[after < len(at)], after[after < len(at)]
+                lead = at[after] - starts
+                starts, lead = starts[lead < reach], lead[lead < reach]
+                docs = words.docs[starts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[starts].view(np.int64)), batch.column(0).take(pa.array(row + docs)),
+                     pa.array((starts + lead - words.firsts[docs]).astype(np.int32)), pa.array(lead.astype(np.int32))],
+                    ["window", "id", "position", "lead"])
+
+    return selected.select("id", "text", "positions").mapInArrow(run, "window long, id long, position int, lead int")
+
+
+def matching_windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """(id, position, other, other_position) of words in windows that an earlier document has too.
+
+    ``other`` is the earliest document with the same window. Windows that hold
+    the same selected position and match the same place give one row.
+    """
+    suffixes = materialise(sparse_suffixes(texts, min_words), "suffixes")
+    shared = suffixes.groupBy("a", "b").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    selected = suffixes.join(shared, ["a", "b"], "left_semi").groupBy("id").agg(F.collect_set("position").alias("positions"))
+    found = materialise(_windows_around(texts.join(selected, "id"), min_words), "windows")
+    first = found.groupBy("window").agg(F.min(F.struct("id", (F.col("position") - F.col("lead")).alias("start"))).alias("first"), F.max("id").alias("last"))
+    matched = found.join(first.where("first.id < last").select("window", "first"), "window").where("id > first.id")
+    return matched.select("id", "position", F.col("first.id").alias("other"), (F.col("first.start") + F.col("lead")).alias("other_position")).distinct()
 
 
 def _extend(columns: list[Column], min_words: int) -> Column:
@@ -165,7 +160,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     space isn't. Keys are whole numbers; rows without one are left out. Null and short texts have no passage.
     """
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    matches = matching_neighbours(sparse_suffixes(texts, min_words))
+    matches = matching_windows(texts, min_words)
     pairs = materialise(matches.groupBy("id", "other").agg(F.collect_list(F.struct("position", "other_position")).alias("pairs")), "matches")
     own = pairs.join(texts, "id")
     both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")

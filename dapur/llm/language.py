@@ -222,7 +222,12 @@ def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text",
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, text: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose text is in one of the model's languages with at least ``min_score``; columns unchanged."""
+    """Rows of ``docs`` whose text is in one of the model's languages with at least ``min_score``; columns unchanged.
+
+    A model that knows no language can't tell texts apart: every text with a letter is kept.
+    """
+    if not len(model.languages):
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     guess = "__language_guess"
     return docs.withColumn(guess, language_of(model, F.col(text))).where(
         F.col(guess)["score"] >= min_score).select(docs.columns)

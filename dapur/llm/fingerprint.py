@@ -18,6 +18,8 @@ from dapur.llm.sampling import materialise
 
 _SPACE = " \t\n\x0b\x0c\r"
 _LANES = 0x0000_0001_0000_0001  # two 32-bit counters in one long
+# Texts that share 80 percent of their five-word sequences lie up to 23 bits apart, half of them 10 or more.
+NEAR_BITS = 23
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -63,27 +65,40 @@ def as_text(fingerprint: str) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(f"{fingerprint}.{half}"), 16, "0") for half in ("high", "low"))))
 
 
-def near_counts(prints: DataFrame, wanted: DataFrame, *, key: str, radius: int = 3, blocks: int = 4) -> DataFrame:
+def near_counts(prints: DataFrame, wanted: DataFrame, *, key: str, radius: int = NEAR_BITS, blocks: int = 8) -> DataFrame:
     """For every row of ``wanted``: how many other rows of ``prints`` have a fingerprint within ``radius`` bits.
 
     Both have ``key``, ``high`` and ``low``. The 128 bits are cut into
-    ``blocks`` blocks. Fingerprints that differ in at most ``radius`` bits agree
-    in at least ``blocks - radius`` blocks, so a table sorted by each such
-    choice of blocks finds all of them. Equal fingerprints are searched once.
+    ``blocks`` blocks, each the key of a table. Fingerprints within the radius
+    differ in at most ``radius // blocks`` bits of some block, so asking each
+    table for all such variants of a block finds all of them. A table keeps the
+    fingerprints of a block in lists of some hundred, which are counted in place.
     """
-    if not 0 <= radius < blocks or 64 % (128 // blocks):
-        raise ValueError("blocks must exceed the radius and cut each half evenly")
-    width = 128 // blocks
-    piece = lambda k: F.shiftrightunsigned("high" if k * width < 64 else "low", k * width % 64).bitwiseAND(F.lit((1 << width) - 1 if width < 64 else -1))
-    choices = list(combinations(range(blocks), blocks - radius))
-    tables = F.explode(F.array(*(F.struct(F.lit(n).alias("table"), F.xxhash64(*(piece(k) for k in chosen)).alias("block"))
-                                 for n, chosen in enumerate(choices))))
+    if radius < 0 or 64 % (128 // blocks):
+        raise ValueError("the radius can't be negative, and blocks must cut each half evenly")
+    width, flips = 128 // blocks, radius // blocks
+    mask = F.lit((1 << width) - 1 if width < 64 else -1).cast("long")
+    piece = lambda high, low, k: F.shiftrightunsigned(high if k * width < 64 else low, k * width % 64).bitwiseAND(mask)
+    tables = F.explode(F.array(*(F.struct(F.lit(k).alias("table"), piece(F.col("high"), F.col("low"), k).alias("block")) for k in range(blocks))))
+    changes = [sum(1 << bit for bit in chosen) for n in range(flips + 1) for chosen in combinations(range(width), n)]
+    variants = prints.sparkSession.createDataFrame([(x - (1 << 64) if x >> 63 else x,) for x in changes], "change long")
+
     distinct = prints.groupBy("high", "low").count()
-    asked = wanted.select("high", "low").distinct()
-    left = asked.select(F.struct("high", "low").alias("a"), tables.alias("t")).select("a", "t.*")
-    right = distinct.select(F.struct("high", "low").alias("b"), "count", tables.alias("t")).select("b", "count", "t.*")
-    found = left.join(right, ["table", "block"]).where(distance("a", "b") <= radius).groupBy("a", "b").agg(F.max("count").alias("count"))
-    near = found.groupBy("a").agg(F.sum("count").alias("n")).select("a.*", "n")
+    lists = distinct.select("high", "low", "count", tables.alias("t")).groupBy(
+        "t.table", "t.block", F.pmod(F.xxhash64("high", "low"), F.lit(max(1, distinct.count() // 256))).alias("part")).agg(
+        F.collect_list(F.struct("high", "low", "count")).alias("prints"))
+    asked = wanted.select("high", "low").distinct().select("high", "low", tables.alias("t")).crossJoin(variants).select(
+        "high", "low", "t.table", F.col("t.block").bitwiseXOR(F.col("change")).alias("block"))
+
+    def add(total: Column, other: Column) -> Column:
+        high, low = F.col("high").bitwiseXOR(other["high"]), F.col("low").bitwiseXOR(other["low"])
+        near = F.bit_count(high) + F.bit_count(low) <= radius
+        for k in range(blocks - 1):  # count a pair in the first table that finds it
+            near = near & ((F.col("table") <= k) | (F.bit_count(piece(high, low, k)) > flips))
+        return total + F.when(near, other["count"]).otherwise(F.lit(0).cast("long"))
+
+    found = asked.join(lists, ["table", "block"]).select("high", "low", F.aggregate("prints", F.lit(0).cast("long"), add).alias("n"))
+    near = found.groupBy("high", "low").agg(F.sum("n").alias("n"))
     return wanted.join(near, ["high", "low"]).select(key, (F.col("n") - 1).alias("near_docs"))
 
 
@@ -97,7 +112,7 @@ def compare_edited(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
 
     Returns the key, ``n_chars``, ``edited_sha256``, the fingerprints as
     structs ``own``, ``edited`` and ``next``, and ``near_docs``: for keys
-    divisible by 100, the number of other documents within 3 bits, else null.
+    divisible by 100, the number of other documents within 23 bits, else null.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     ids = number_rows(texts.select("id", F.length("text").alias("n")).groupBy("id").agg(F.max("n").alias("n")), "id")

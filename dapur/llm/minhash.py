@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     linked with nothing and kept. Keys are whole numbers; rows with a null key
     are linked with nothing either. Repeated rows have equal results.
     """
-    least = percent / 100 - 3.3 * (0.16 / BUCKETS) ** 0.5
+    least = percent / 100 - 5.5 * (0.16 / BUCKETS) ** 0.5
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = materialise(texts.select("id", sketch(F.col("text"), size).alias("s")).select("id", "s.*"), "sketches")
     # equal sets first: one representative each, however many copies there are

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dapur.llm import bpe, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, wavelet
+from dapur.llm import best_fit, bpe, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, wavelet
 from dapur.llm.sampling import fold, read_documents
 from dapur.llm.tokens import tokenizer_path
 
@@ -66,6 +66,12 @@ def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Pack every document into sequences of at most 2048 tokens, cutting only longer ones."""
+    pieces = best_fit.pack_whole(read_documents(spark, location), tokenizer_path(WORD_TOKENIZER))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """Language of every document, learned from three folds in four."""
     docs = read_documents(spark, location).select("doc_id", "text", "lang")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dapur.llm import best_fit, bpe, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, wavelet
+from dapur.llm import best_fit, bpe, filter_audit, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, wavelet
 from dapur.llm.sampling import fold, read_documents
 from dapur.llm.tokens import tokenizer_path
 
@@ -66,6 +66,13 @@ def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def filter_effects(spark: SparkSession, location: str) -> DataFrame:
+    """What five filters remove from each source, in every order, and how many good and toxic documents go."""
+    labels = spark.read.parquet(f"{location}/labels.parquet").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(read_documents(spark, location), filter_audit.style_filters(F.col("text")), labels, copies="E")
+
+
 def whole_packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Pack every document into sequences of at most 2048 tokens, cutting only longer ones."""
     pieces = best_fit.pack_whole(read_documents(spark, location), tokenizer_path(WORD_TOKENIZER))

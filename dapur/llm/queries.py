@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dapur.llm import best_fit, bpe, filter_audit, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, wavelet
+from dapur.llm import best_fit, bpe, filter_audit, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, vector_codes, wavelet
 from dapur.llm.sampling import fold, read_documents
 from dapur.llm.tokens import tokenizer_path
 
@@ -73,6 +75,16 @@ def filter_effects(spark: SparkSession, location: str) -> DataFrame:
     return filter_audit.audit_filters(read_documents(spark, location), filter_audit.style_filters(F.col("text")), labels, copies="E")
 
 
+def compressed_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Four one-byte codes for every usable embedding, with the errors that they leave."""
+    vectors = spark.read.parquet(f"{location}/embeddings.parquet").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress(vectors)
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.concat(*[F.lower(F.lpad(F.hex(F.col("codes")[k]), 2, "0")) for k in range(4)])
+    return vector_codes.add_group_error(coded.select("vec_id", "label", code.alias("code"), "error"), "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def whole_packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Pack every document into sequences of at most 2048 tokens, cutting only longer ones."""
     pieces = best_fit.pack_whole(read_documents(spark, location), tokenizer_path(WORD_TOKENIZER))

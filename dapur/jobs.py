@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dapur.operators import audit, catalog, changelog, kitchen, lifecycle, ordering, reports, views
 from dapur.operators.batch import BatchChange
 from dapur.runtime import checkpoint_root, configure, work_path
-from dapur.plans import ingest, replay, screens
+from dapur.plans import ingest, replay, screens, service_day
 from dapur.sources import conform, export, menu_csv, requests
 from dapur.sources.tables import PosTables, load_tables, table_inventory
 from dapur.streaming import changes
@@ -266,6 +266,11 @@ def settle_payments(spark: SparkSession, location: str) -> DataFrame:
     return _run_batch(spark, "settle_payments", lifecycle.settle_payments(_db(spark, location)))
 
 
+def updated_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The order table after all order, kitchen and payment requests of the log."""
+    return service_day.updated_orders(_db(spark, location), work_path(spark, "updated_orders"))
+
+
 # --- catalog -----------------------------------------------------------------------
 
 def add_menu_items(spark: SparkSession, location: str) -> DataFrame:

@@ -7,13 +7,16 @@ on the requests and touches the large tables only through aggregates
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dapur import schemas
-from dapur.operators.batch import BatchChange, changed_rows, next_ids, rank_by_time
+from dapur.functions.ranking import bucketed_rank
+from dapur.operators.batch import BatchChange, changed_rows, rank_by_time
+from dapur.runtime import cut_lineage
 from dapur.sources.requests import parse_order_requests
 from dapur.sources.tables import PosTables
 
@@ -88,10 +91,12 @@ def _numbered(new: DataFrame, existing_max: DataFrame, prefix: str) -> DataFrame
 def assign_order_numbers(db: PosTables, new: DataFrame | None = None) -> DataFrame:
     """ORD-yyyyMMdd-N for new orders, continuing from the day's highest existing number.
 
-    Only the days that receive new orders are aggregated; suffixes that are
-    not digits are ignored.
+    ``new`` defaults to the create requests that ``place_orders`` accepts, so
+    a refused request leaves no gap. Only the days that receive new orders are
+    aggregated; suffixes that are not digits are ignored.
     """
-    new = accepted_creates(db) if new is None else new
+    if new is None:
+        new = decide_orders(db)[0].filter(F.col("reason").isNull())
     new = new.select("request_id", "at", F.to_date("at").alias("day"))
     pattern = r"^ORD-([0-9]{8})-([0-9]+)$"
     existing = (
@@ -144,17 +149,10 @@ def known_as_of(keys: DataFrame, key: str, snapshot_ids: DataFrame, events: Data
     )
 
 
-def place_orders(db: PosTables, tax: float | str = "0.10", service: float | str = "0.05",
-                 default_creator: int = 1, catalog_events: DataFrame | None = None) -> BatchChange:
-    """Validate, merge, price and number new-order requests and build the appended rows.
+def decide_orders(db: PosTables, catalog_events: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every create request with ``reason`` (null: accepted) and ``line_count``, and the merged lines.
 
-    One bad line rejects its whole order. Outputs: ``pos_orders`` and
-    ``pos_order_lines`` (appended rows), ``dining_tables`` (tables set
-    occupied) and ``quarantine`` (rejected requests with their reason).
-
-    With ``catalog_events`` (kind ``dish`` or ``table``, key, at, exists),
-    dishes and tables are checked as they stood at each request's time on
-    top of the snapshot in ``db``, as when replaying a day's log.
+    One bad line refuses its whole order.
     """
     parsed = parse_order_requests(db)
     ok = parsed.filter(F.col("reject_reason").isNull())
@@ -163,71 +161,112 @@ def place_orders(db: PosTables, tax: float | str = "0.10", service: float | str
     unknown_dish = (
         known_as_of(dish_keys, "menu_item_id", db.menu_dishes, catalog_events, "dish")
         .groupBy("request_id")
-        .agg(F.count_if(~F.col("_known")).alias("_unknown"), F.count(F.lit(1)).alias("_lines"))
+        .agg(F.count_if(~F.col("_known")).alias("_unknown"), F.count(F.lit(1)).cast("int").alias("line_count"))
     )
     table_keys = ok.filter(F.col("table_id").isNotNull()).select("request_id", "table_id", "at")
     tables = known_as_of(table_keys, "table_id", db.dining_tables, catalog_events, "table").select(
         "request_id", F.when(F.col("_known"), F.lit(True)).alias("_table")
     )
-    checked = parsed.join(unknown_dish, "request_id", "left").join(tables, "request_id", "left")
     reason = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(~F.col("order_type").isin(*schemas.ORDER_TYPES), F.lit("bad_order_type"))
         .when(F.col("_unknown") > 0, F.lit("unknown_dish"))
         .when(F.col("table_id").isNotNull() & F.col("_table").isNull(), F.lit("unknown_table"))
     )
-    decided = checked.withColumn("reason", reason).withColumn("_lines", F.col("_lines").cast("int"))
-    numbers = assign_order_numbers(db, ok)
-    money = price_orders(ok, merged, tax, service)
-    accepted = F.col("reason").isNull()
-    result = (
-        decided.join(numbers, "request_id", "left").join(money.drop("discount"), "request_id", "left")
+    checked = parsed.join(unknown_dish, "request_id", "left").join(tables, "request_id", "left")
+    return checked.withColumn("reason", reason).drop("reject_reason", "_unknown", "_table", "items"), merged
+
+
+@dataclass
+class OrderEntry:
+    """Decided create requests, and the orders and lines that the accepted ones add.
+
+    ``orders`` and ``lines`` have the columns of their tables plus the
+    ``request_id`` that made them.
+    """
+
+    decided: DataFrame
+    orders: DataFrame
+    lines: DataFrame
+
+
+def enter_orders(db: PosTables, tax: float | str = "0.10", service: float | str = "0.05",
+                 default_creator: int = 1, catalog_events: DataFrame | None = None) -> OrderEntry:
+    """Decide, number and price the create requests once, and build the rows they add.
+
+    New ids continue from the highest ones without gaps, orders by
+    (at, request_id) and lines by their order and place in the cart. Ranks are
+    counted per instant first, so no task holds all requests.
+    """
+    decided, merged = decide_orders(db, catalog_events)
+    decided = cut_lineage(decided)
+    ok = decided.filter(F.col("reason").isNull())
+    merged = merged.join(ok.select("request_id", "at"), "request_id")
+    top = db.pos_orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    zero = F.lit(0).cast(schemas.MONEY)
+    orders = cut_lineage(
+        bucketed_rank(ok, ["at"], ["request_id"], name="_nth")
+        .join(assign_order_numbers(db, ok), "request_id")
+        .join(price_orders(ok, merged, tax, service).drop("discount"), "request_id")
+        .crossJoin(top)
         .select(
-            "request_id", F.col("reason").alias("reject_reason"),
-            *[F.when(accepted, F.col(c)).alias(c) for c in
-              ("order_number", "subtotal", "tax", "service_charge", "total")],
-            F.when(accepted, F.col("_lines")).alias("line_count"),
+            "request_id", (F.col("_top") + F.col("_nth")).alias("id"), "order_number", "table_id", "customer_name",
+            "customer_phone", F.coalesce("created_by", F.lit(int(default_creator)).cast("bigint")).alias("created_by"),
+            "order_type", F.lit("pending").alias("status"),
+            *[F.col(c).cast(schemas.MONEY).alias(c) for c in ("subtotal", "tax")],
+            F.coalesce("discount", zero).alias("discount"),
+            *[F.col(c).cast(schemas.MONEY).alias(c) for c in ("service_charge", "total")],
+            "notes", F.col("at").alias("created_at"), F.col("at").alias("updated_at"),
+            F.lit(None).cast(schemas.TS).alias("completed_at"),
         )
     )
-    good = (
-        decided.filter(accepted).join(numbers, "request_id").join(money.drop("discount"), "request_id")
-    )
-    good = next_ids(good, db.pos_orders)
-    new_orders = good.select(
-        F.col("new_id").alias("id"), "order_number", "table_id", "customer_name", "customer_phone",
-        F.coalesce("created_by", F.lit(int(default_creator)).cast("bigint")).alias("created_by"),
-        "order_type", F.lit("pending").alias("status"),
-        *[F.col(c).cast(schemas.MONEY).alias(c) for c in ("subtotal", "tax")],
-        F.coalesce("discount", F.lit(0).cast(schemas.MONEY)).alias("discount"),
-        *[F.col(c).cast(schemas.MONEY).alias(c) for c in ("service_charge", "total")],
-        "notes", F.col("at").alias("created_at"), F.col("at").alias("updated_at"),
-        F.lit(None).cast(schemas.TS).alias("completed_at"),
-    )
-    line_base = db.pos_order_lines.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_line"))
-    # Line ids come from an item's place in its request, spaced by the batch's longest list.
-    spacing = merged.agg(F.coalesce(F.max("first_position"), F.lit(1)).cast("bigint").alias("_spacing"))
-    new_lines = (
-        merged.join(good.select("request_id", "new_id", "at"), "request_id")
-        .crossJoin(line_base)
-        .crossJoin(spacing)
+    top_line = db.pos_order_lines.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    lines = (
+        bucketed_rank(merged, ["at"], ["request_id", "first_position"], name="_nth")
+        .join(orders.select("request_id", F.col("id").alias("order_id")), "request_id")
+        .crossJoin(top_line)
         .select(
-            (F.col("_max_line") + F.col("request_id") * F.col("_spacing") + F.col("first_position")).alias("id"),
-            F.col("new_id").alias("order_id"), "menu_item_id", "quantity", "price",
+            "request_id", (F.col("_top") + F.col("_nth")).alias("id"), "order_id", "menu_item_id", "quantity", "price",
             (F.col("price") * F.col("quantity")).cast(schemas.MONEY).alias("subtotal"), "notes",
             F.lit("pending").alias("status"), F.lit(None).cast("bigint").alias("prepared_by"),
             F.lit(None).cast(schemas.TS).alias("prepared_at"), F.col("at").alias("created_at"),
             F.col("at").alias("updated_at"),
         )
     )
+    return OrderEntry(decided, orders, lines)
+
+
+def place_orders(db: PosTables, tax: float | str = "0.10", service: float | str = "0.05",
+                 default_creator: int = 1, catalog_events: DataFrame | None = None) -> BatchChange:
+    """Validate, merge, price and number new-order requests and build the appended rows.
+
+    One bad line rejects its whole order. Outputs: ``pos_orders`` and
+    ``pos_order_lines`` (appended rows), ``dining_tables`` (tables set
+    occupied) and ``quarantine`` (rejected requests with their reason).
+
+    With ``catalog_events`` (kind ``dish`` or ``table``, key, at, exists),
+    dishes and tables are checked as they stood at each request's time on
+    top of the snapshot in ``db``, as when replaying a day's log.
+    """
+    entry = enter_orders(db, tax, service, default_creator, catalog_events)
+    money = [F.col(c).cast(schemas.MONEY_SUM).alias(c) for c in ("subtotal", "tax", "service_charge", "total")]
+    result = entry.decided.join(entry.orders.select("request_id", "order_number", *money), "request_id", "left").select(
+        "request_id", F.col("reason").alias("reject_reason"), "order_number", "subtotal", "tax", "service_charge", "total",
+        F.when(F.col("reason").isNull(), F.col("line_count")).alias("line_count"),
+    )
     occupied = (
-        good.filter(F.col("table_id").isNotNull())
-        .groupBy("table_id").agg(F.max("at").alias("updated_at"))
+        entry.orders.filter(F.col("table_id").isNotNull())
+        .groupBy("table_id").agg(F.max("created_at").alias("updated_at"))
         .select(F.col("table_id").alias("id"), F.lit("occupied").alias("status"), "updated_at")
     )
-    quarantine = decided.filter(~accepted).select("request_id", "at", F.col("reason").alias("reject_reason"))
-    return BatchChange(result, {"pos_orders": new_orders, "pos_order_lines": new_lines,
-                                "dining_tables": changed_rows(db.dining_tables, occupied), "quarantine": quarantine})
+    refused = entry.decided.filter(F.col("reason").isNotNull())
+    return BatchChange(result, {
+        "pos_orders": entry.orders.drop("request_id"),
+        "pos_order_lines": entry.lines.drop("request_id"),
+        "dining_tables": changed_rows(db.dining_tables, occupied),
+        "quarantine": refused.select("request_id", "at", F.col("reason").alias("reject_reason")),
+    })
 
 
-__all__ = ["accepted_creates", "assign_order_numbers", "assign_payment_numbers", "merge_cart_lines",
-           "place_orders", "price_orders"]
+__all__ = ["accepted_creates", "assign_order_numbers", "assign_payment_numbers", "decide_orders", "enter_orders",
+           "merge_cart_lines", "place_orders", "price_orders"]

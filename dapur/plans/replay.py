@@ -6,9 +6,8 @@ dishes, patches, deletions, settings), each key seeing its requests in
 time: dish and table existence is resolved with an as-of join on the
 catalog's additions and deletions, and a dish or table deleted later still
 cascades to the new orders' lines and table references. The other order
-actions are decided on the resulting snapshot, and the final state of
-orders, lines and tables is their time-ordered fold (``order_fold``). Each step's changed tables are
-materialised in the shared checkpoint folder before the next step reads
+actions take effect in time order on the resulting snapshot (``service_day``).
+Each step's changed tables are materialised in the shared checkpoint folder before the next step reads
 them, so the plan stays short and a lost executor only repeats one step.
 """
 
@@ -20,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dapur import schemas
-from dapur.operators import catalog, lifecycle, ordering
+from dapur.operators import catalog, ordering
 from dapur.operators.batch import BatchChange
-from dapur.plans import order_fold
+from dapur.plans.service_day import carry_out
 from dapur.runtime import cut_lineage
 from dapur.sources.tables import PosTables
 
@@ -92,31 +91,19 @@ def _catalog_events(db: PosTables, changes: dict[str, BatchChange]) -> DataFrame
             .unionByName(deleted("delete_tables", "table_id", "table")))
 
 
-ORDER_STEPS = [
-    ("update_orders", lifecycle.update_orders),
-    ("cancel_orders", lifecycle.cancel_orders),
-    ("start_cooking", lifecycle.start_cooking),
-    ("mark_ready", lifecycle.mark_ready),
-    ("set_item_status", lifecycle.set_item_status),
-    ("settle_payments", lifecycle.settle_payments),
-]
+ORDER_STEPS = {"create": "place_orders", "update": "update_orders", "cancel": "cancel_orders", "item_status": "set_item_status",
+               "pay": "settle_payments"}
 
 
-def _place(db: PosTables, before: PosTables, changes: dict[str, BatchChange]) -> BatchChange:
+def _enter(db: PosTables, before: PosTables, changes: dict[str, BatchChange]) -> ordering.OrderEntry:
     """New orders checked against the catalog as of their time, with later deletions cascaded."""
     events = cut_lineage(_catalog_events(before, changes))
     placing = db.replace(menu_dishes=before.menu_dishes, dining_tables=before.dining_tables)
-    change = ordering.place_orders(placing, catalog_events=events)
-    change.tables["pos_order_lines"] = change.tables["pos_order_lines"].join(
-        db.menu_dishes.select(F.col("id").alias("menu_item_id")), "menu_item_id", "left_semi")
-    gone = F.col("_table_id").isNull() & F.col("table_id").isNotNull()
-    change.tables["pos_orders"] = (
-        change.tables["pos_orders"]
-        .join(db.dining_tables.select(F.col("id").alias("_table_id")), F.col("table_id") == F.col("_table_id"), "left")
-        .withColumn("table_id", F.when(gone, F.lit(None).cast("bigint")).otherwise(F.col("table_id")))
-        .drop("_table_id")
-    )
-    return change
+    entry = ordering.enter_orders(placing, catalog_events=events)
+    entry.lines = entry.lines.join(db.menu_dishes.select(F.col("id").alias("menu_item_id")), "menu_item_id", "left_semi")
+    tables = db.dining_tables.select(F.col("id").alias("_table"))
+    entry.orders = entry.orders.join(tables, F.col("table_id") == F.col("_table"), "left").withColumn("table_id", F.col("_table")).drop("_table")
+    return entry
 
 
 def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
@@ -125,9 +112,8 @@ def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
     Catalog requests apply first, family by family. New orders are then
     checked against the dishes and tables as they stood at each request's
     time (an as-of join on the catalog's additions and deletions), with
-    later deletions cascaded to them. Every other order action is decided
-    on that snapshot (no decision depends on an order's status), and the
-    final orders, lines and tables are the time-ordered fold of all of them.
+    later deletions cascaded to them. All order actions then take effect in
+    time order on that snapshot (``service_day``).
     """
     before = db
     outcomes, changes = [], {}
@@ -135,28 +121,19 @@ def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
         change = changes[step] = _settled(op(db))
         outcomes.append(_outcomes(step, source, change.tables.get("requests", change.result)))
         # Small dimension tables are materialised after each step so later steps start from
-        # short plans; the fact tables stay lazy until the new orders are appended.
+        # short plans; the fact tables stay lazy until they are written.
         db = db.replace(**{
             t: cut_lineage(_merge(db[t], change.tables[t], how, t)) if t in DIMENSIONS
             else _merge(db[t], change.tables[t], how, t)
             for t, how in kinds.items()
         })
-
-    placed = changes["place_orders"] = _place(db, before, changes)
-    outcomes.append(_outcomes("place_orders", "order", placed.result))
-    db = db.replace(**{t: cut_lineage(_merge(db[t], placed.tables[t], "append", t))
-                       for t in ("pos_orders", "pos_order_lines")})
-    for step, op in ORDER_STEPS:
-        change = changes[step] = _settled(op(db))
-        outcomes.append(_outcomes(step, "order", change.tables.get("requests", change.result)))
-    folded = order_fold.fold_order_actions(db, changes)
-    payments = _merge(db.pos_payments, changes["settle_payments"].tables["pos_payments"], "append", "pos_payments")
-    db = db.replace(pos_payments=payments, **folded)
-
-    result = outcomes[0]
-    for o in outcomes[1:]:
+    day = carry_out(db, entry=_enter(db, before, changes))
+    result = day.requests.select(F.lit("order").alias("source"), F.coalesce(
+        F.element_at(F.create_map(*[F.lit(x) for pair in ORDER_STEPS.items() for x in pair]), F.col("action")), "action").alias("step"),
+        "request_id", "reject_reason")
+    for o in outcomes:
         result = result.unionByName(o)
-    return result, db
+    return result, day.db
 
 
 def write_snapshot(db: PosTables, out: str) -> None:

@@ -58,9 +58,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, survives lost executors)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` into a new shared folder and read it back.
+
+    It is computed once, lost executors only repeat their own tasks, and later
+    joins know its size, so a small result is broadcast.
+    """
+    path = work_path(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_local_path(path: str) -> bool:

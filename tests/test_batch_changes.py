@@ -130,6 +130,14 @@ def test_place_orders(db):
     assert [(r["id"], r["status"]) for r in change.tables["dining_tables"].collect()] == [(2, "occupied")]
 
 
+def test_refused_orders_take_no_number(spark, tmp_path):
+    log = [action(1, "2026-01-06 12:00:00", "create", body=CREATE_OK), action(2, "2026-01-06 12:01:00", "create", body=ACTIONS[5][-1]),
+           action(3, "2026-01-06 12:02:00", "create", body=CREATE_OK)]
+    one_refused = load_tables(spark, write_tables(spark, str(tmp_path), {"order_actions": log}))
+    got = {r["request_id"]: r["order_number"] for r in ordering.place_orders(one_refused).result.collect()}
+    assert got == {1: "ORD-20260106-0008", 2: None, 3: "ORD-20260106-0009"}
+
+
 def test_settle_payments(db):
     change = lifecycle.settle_payments(db)
     got = by_request(change.result)

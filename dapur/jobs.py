@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dapur.operators import audit, catalog, changelog, kitchen, lifecycle, ordering, reports, views
+from dapur.operators import audit, catalog, changelog, forecast, guests, kitchen, lifecycle, ordering, reports, views
 from dapur.operators.batch import BatchChange
 from dapur.runtime import checkpoint_root, configure, work_path
 from dapur.plans import ingest, replay, screens, service_day
@@ -389,3 +389,29 @@ def hourly_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def cashier_performance(spark: SparkSession, location: str) -> DataFrame:
     return reports.cashier_performance(_db(spark, location))
+
+
+# --- guests and planning ----------------------------------------------------------------
+
+def customer_profiles(spark: SparkSession, location: str) -> DataFrame:
+    return guests.customer_profiles(_db(spark, location))
+
+
+def customer_retention(spark: SparkSession, location: str) -> DataFrame:
+    return guests.customer_retention(_db(spark, location))
+
+
+def dish_pairs(spark: SparkSession, location: str) -> DataFrame:
+    return guests.dish_pairs(_db(spark, location))
+
+
+def table_usage(spark: SparkSession, location: str) -> DataFrame:
+    return guests.table_usage(_db(spark, location))
+
+
+def kitchen_times(spark: SparkSession, location: str) -> DataFrame:
+    return changelog.kitchen_times(_db(spark, location))
+
+
+def demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.demand_forecast(_db(spark, location))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +79,52 @@ def test_late_orders_alert_once_per_order(spark, parts):
     # Order 1 was completed only after its 10:31 deadline; order 2 was cancelled 20 minutes in;
     # order 4 was preparing at its deadline; order 3 never moved; order 6 was done in 20 minutes.
     assert got == {1: "pending", 3: "pending", 4: "preparing"}
+
+
+def _change(order, version, minute, status):
+    """A made-up change, ``minute`` minutes after its order was created at 18:00."""
+    created = dt.datetime(2026, 1, 5, 18)
+    at = created + dt.timedelta(minutes=minute)
+    return (order, version, at, created, status, D("1.00"), at)
+
+
+def _arrive(spark, src, name, rows):
+    part = tempfile.mkdtemp(prefix="dapur-part-") + f"/{name}"
+    spark.createDataFrame(rows, schemas.ORDER_CHANGES).coalesce(1).write.parquet(part)
+    _feed(src, part)
+
+
+def test_alerts_wait_for_the_deadline(spark):
+    src, out = tempfile.mkdtemp(prefix="dapur-src-"), tempfile.mkdtemp(prefix="dapur-out-")
+    sent = lambda: [(r["order_id"], r["status_at_late"]) for r in changes.sent_alerts(spark, out).orderBy("order_id").collect()]
+    _arrive(spark, src, "a", [_change(1, 1, 0, "pending"), _change(2, 1, 0, "pending"), _change(3, 1, 0, "pending")])
+    changes.run_late_orders(spark, src, out)
+    assert sent() == []
+    _arrive(spark, src, "b", [_change(1, 2, 5, "completed"), _change(2, 2, 20, "preparing")])
+    changes.run_late_orders(spark, src, out)
+    assert sent() == []
+    # An order of another day moves the clock past the deadlines; orders 2 and 3 are still open then.
+    _arrive(spark, src, "c", [(4, 1, dt.datetime(2026, 1, 6, 9), dt.datetime(2026, 1, 6, 9), "pending", D("1.00"), dt.datetime(2026, 1, 6, 9))])
+    changes.run_late_orders(spark, src, out)
+    assert sent() == [(2, "preparing"), (3, "pending")]
+    _arrive(spark, src, "d", [_change(2, 3, 60, "ready"), _change(3, 1, 0, "pending")])
+    changes.run_late_orders(spark, src, out)
+    assert sent() == [(2, "preparing"), (3, "pending")]
+
+
+def test_merged_state_reads_like_all_batches(spark, parts, twin):
+    src, out = tempfile.mkdtemp(prefix="dapur-src-"), tempfile.mkdtemp(prefix="dapur-out-")
+    _feed(src, parts[0])
+    state = changes.run_kitchen_board(spark, src, out)
+    before = set(changes.kitchen_board_table(spark, state).collect())
+    changes.merge_state(spark, state)
+    assert set(changes.kitchen_board_table(spark, state).collect()) == before
+    # A merge that stopped before it was named is never read.
+    spark.range(3).write.parquet(f"{state}/merged-unfinished")
+    _feed(src, parts[1])
+    changes.run_kitchen_board(spark, src, out)
+    want = {tuple(r) for r in changelog.current_order_status(twin).collect()}
+    assert {tuple(r) for r in changes.kitchen_board_table(spark, state).collect()} == want
+    changes.merge_state(spark, state)
+    assert changes.state_rows(spark, state).count() == len(want)
+    assert {tuple(r) for r in changes.kitchen_board_table(spark, state).collect()} == want

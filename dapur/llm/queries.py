@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dapur.llm import best_fit, bpe, filter_audit, fingerprint, language, minhash, packing, quality, sharding, suffixes, toxicity, vector_codes, wavelet
-from dapur.llm.sampling import fold, read_documents
+from dapur.llm.sampling import fold, read_documents, sample_texts
 from dapur.llm.tokens import tokenizer_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -20,7 +20,7 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     docs = read_documents(spark, location)
     labels = spark.read.parquet(f"{location}/labels.parquet").select("doc_id", "toxic")
     held_out = fold("doc_id", 5) == 0
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out))
+    model = toxicity.train(sample_texts(docs.select("doc_id", "text"), labels.where(~held_out), "toxic", "doc_id", 2000))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"),
                          "toxicity.spans").select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

@@ -41,3 +41,12 @@ def sample_per_label(df: DataFrame, label: str, key: str, per_label: int) -> Dat
         "__label", (F.lit(float(per_label)) * _SCALE / F.col("count")).alias("__share"))
     picked = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(_SCALE)) < F.col("__share")
     return df.join(shares, F.col(label) == F.col("__label")).where(picked).drop("__label", "__share")
+
+
+def sample_texts(docs: DataFrame, labels: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """The documents of about ``per_label`` labelled keys of each label, with the label.
+
+    The sample is drawn from the labels alone, so other documents' texts never move.
+    """
+    picked = materialise(sample_per_label(labels.select(key, label), label, key, per_label), "sample")
+    return docs.join(picked, key)

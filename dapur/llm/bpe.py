@@ -13,7 +13,6 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 _END = "\n"  # stands for the end-of-word suffix; no byte is written as a line break
 _NEVER = 1 << 60
-_KEPT_PIECES = 1 << 20
+_KEPT_PIECES = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -34,6 +33,33 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class TokenTexts:
+    """The text of every token in one blob with an offset table: all that decoding needs."""
+
+    def __init__(self, tokens: dict[str, int]) -> None:
+        texts = [b""] * (max(tokens.values()) + 1)
+        for token, number in tokens.items():
+            texts[number] = token.encode() + b" "
+        self.blob = np.frombuffer(b"".join(texts), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+
+    def __call__(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Texts of consecutive runs of ids: tokens joined with a blank, copied from the blob by their offsets."""
+        sizes = self.offsets[ids + 1] - self.offsets[ids]
+        out = np.concatenate([[0], np.cumsum(sizes)])
+        text = self.blob[np.arange(out[-1]) + np.repeat(self.offsets[ids] - out[:-1], sizes)]
+        stops = out[np.concatenate([[0], ends])]
+        keep = np.ones(len(text), bool)
+        keep[stops[1:][np.diff(stops) > 0] - 1] = False  # the blank behind each text's last token
+        lengths = np.maximum(np.diff(stops) - 1, 0)
+        return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)])), pa.py_buffer(text[keep]))
+
+
+def _stored_tokens(stored: dict) -> dict[str, int]:
+    """Ids of all tokens in a tokenizers file, special ones included."""
+    return stored["model"]["vocab"] | {token["content"]: token["id"] for token in stored["added_tokens"]}
+
+
 class Vocabulary:
     """A BPE model read from a tokenizers JSON file with an end-of-word suffix."""
 
@@ -64,11 +90,7 @@ class Vocabulary:
         self.compatible: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
-        texts = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
-        for token, number in chain(ids.items(), self.special.items()):
-            texts[number] = token.encode() + b" "
-        self.blob = np.frombuffer(b"".join(texts), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        self.decode = TokenTexts(_stored_tokens(stored))
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Parts of a token that stood at its left (0) or right (1) end, each with the rank of the merge that ended it."""
@@ -133,21 +155,11 @@ class Vocabulary:
             if part not in known:
                 known[part] = self._encode_piece(part)
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
-        if len(known) > _KEPT_PIECES:
-            known.clear(), self.words.clear(), self.compatible.clear()
+        for kept in (known, self.words, self.compatible):
+            if len(kept) > _KEPT_PIECES:
+                kept.clear()
         return ids
 
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """Texts of consecutive runs of ids: tokens joined with a blank, copied from one blob by their offsets."""
-        sizes = self.offsets[ids + 1] - self.offsets[ids]
-        out = np.concatenate([[0], np.cumsum(sizes)])
-        text = self.blob[np.arange(out[-1]) + np.repeat(self.offsets[ids] - out[:-1], sizes)]
-        stops = out[np.concatenate([[0], ends])]
-        keep = np.ones(len(text), bool)
-        keep[stops[1:][np.diff(stops) > 0] - 1] = False  # the blank behind each text's last token
-        lengths = np.maximum(np.diff(stops) - 1, 0)
-        return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)])), pa.py_buffer(text[keep]))
-
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
@@ -155,6 +167,13 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@lru_cache(maxsize=2)
+def token_texts(path: str) -> TokenTexts:
+    """One offset table per Python worker and file. Workers that decode need no more than that."""
+    with open(path, encoding="utf-8") as file:
+        return TokenTexts(_stored_tokens(json.load(file)))
+
+
 def encode(text: Column, path: str) -> Column:
     """Ids of every whole text as ``array<int>``; none for null, empty and blank texts."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -170,13 +189,13 @@ def encode(text: Column, path: str) -> Column:
 def decode(ids: Column, path: str) -> Column:
     """Text of every array of ids, special tokens included; empty for null and empty arrays."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = vocabulary(path)
+        texts = token_texts(path)
         for column in batches:
             parts = [pa.array([], pa.large_string())]
             for at in range(0, len(column), 256):
                 some = column.slice(at, 256)
                 sizes = some.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                parts.append(model.decode(some.flatten().to_numpy(), np.cumsum(sizes)))
+                parts.append(texts(some.flatten().to_numpy(), np.cumsum(sizes)))
             yield pa.concat_arrays(parts).cast(pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(ids)

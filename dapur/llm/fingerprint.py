@@ -20,6 +20,7 @@ _SPACE = " \t\n\x0b\x0c\r"
 _LANES = 0x0000_0001_0000_0001  # two 32-bit counters in one long
 # Texts that share 80 percent of their five-word sequences lie up to 23 bits apart, half of them 10 or more.
 NEAR_BITS = 23
+_LIST = 256
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -72,7 +73,7 @@ def near_counts(prints: DataFrame, wanted: DataFrame, *, key: str, radius: int =
     ``blocks`` blocks, each the key of a table. Fingerprints within the radius
     differ in at most ``radius // blocks`` bits of some block, so asking each
     table for all such variants of a block finds all of them. A table keeps the
-    fingerprints of a block in lists of some hundred, which are counted in place.
+    fingerprints of a block in a list, or in several of about 256 if it has more; lists are counted in place.
     """
     if radius < 0 or 64 % (128 // blocks):
         raise ValueError("the radius can't be negative, and blocks must cut each half evenly")
@@ -83,9 +84,11 @@ def near_counts(prints: DataFrame, wanted: DataFrame, *, key: str, radius: int =
     changes = [sum(1 << bit for bit in chosen) for n in range(flips + 1) for chosen in combinations(range(width), n)]
     variants = prints.sparkSession.createDataFrame([(x - (1 << 64) if x >> 63 else x,) for x in changes], "change long")
 
-    distinct = prints.groupBy("high", "low").count()
-    lists = distinct.select("high", "low", "count", tables.alias("t")).groupBy(
-        "t.table", "t.block", F.pmod(F.xxhash64("high", "low"), F.lit(max(1, distinct.count() // 256))).alias("part")).agg(
+    distinct = prints.groupBy("high", "low").count().select("high", "low", "count", tables.alias("t")).select("high", "low", "count", "t.*")
+    # Only blocks that many fingerprints share are split, each by its own size.
+    large = distinct.groupBy("table", "block").agg(F.ceil(F.count("*") / _LIST).alias("parts")).where("parts > 1")
+    part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("high", "low"), F.col("parts"))).otherwise(F.lit(0))
+    lists = distinct.join(large, ["table", "block"], "left").groupBy("table", "block", part.alias("part")).agg(
         F.collect_list(F.struct("high", "low", "count")).alias("prints"))
     asked = wanted.select("high", "low").distinct().select("high", "low", tables.alias("t")).crossJoin(variants).select(
         "high", "low", "t.table", F.col("t.block").bitwiseXOR(F.col("change")).alias("block"))

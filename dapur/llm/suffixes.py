@@ -2,10 +2,10 @@
 
 Only suffixes at content-selected positions are kept: a position counts if its
 four-word hash is the smallest of some 35 in a row, so equal passages select equal
-positions. Only around suffixes whose next two eight-word blocks stand in several
-documents, every window of the least length is hashed whole and matched with
-the earliest document that has it. A match is then extended word by word to
-both sides in the two texts.
+positions. Only around suffixes that share a run of some 33 words with another
+document, every window of the least length is hashed whole and matched with the
+earliest document that has it. A match is then extended word by word to both
+sides in the two texts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dapur.llm.sampling import materialise
@@ -48,8 +48,16 @@ def _slide(values: np.ndarray, reach: int, pick: np.ufunc) -> np.ndarray:
 
 
 def sparse_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """(a, b, id, position) of the selected suffixes; ``docs`` has id and text."""
+    """(run, id, position) of the selected suffixes; ``docs`` has id and text.
+
+    ``run`` is the hash of about two thirds of ``min_words`` words. A window of
+    ``min_words`` words holds either half of them before its selected position
+    and half from there on, or all from there on, so a suffix has a row for each.
+    """
     reach = min_words - 2 * _BLOCK + 1
+    before = reach // 2
+    behind = min_words - reach + 1
+    size = before + behind
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,16 +65,17 @@ def sparse_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                 words = find_words(data, offsets)
                 hashes = words.hashes()
                 grams, whole = windows(hashes, words.firsts, _GRAM)
-                blocks, full = windows(hashes, words.firsts, _BLOCK)
+                runs, full = windows(hashes, words.firsts, size)
                 at = _selected(grams | np.uint64(1), words.docs, whole, reach)
-                at = at[at + _BLOCK < len(full)]
-                at = at[full[at + _BLOCK] & (words.docs[at + _BLOCK] == words.docs[at])]
+                own = at - words.firsts[words.docs[at]]
+                starts = np.concatenate([at[own >= before] - before, at])
+                positions = np.concatenate([own[own >= before], own])
+                starts, positions = starts[full[starts]], positions[full[starts]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(blocks[at].view(np.int64)), pa.array(blocks[at + _BLOCK].view(np.int64)),
-                     batch.column(0).take(pa.array(row + words.docs[at])), pa.array((at - words.firsts[words.docs[at]]).astype(np.int32))],
-                    ["a", "b", "id", "position"])
+                    [pa.array(runs[starts].view(np.int64)), batch.column(0).take(pa.array(row + words.docs[starts])), pa.array(positions.astype(np.int32))],
+                    ["run", "id", "position"])
 
-    return docs.mapInArrow(run, "a long, b long, id long, position int")
+    return docs.mapInArrow(run, "run long, id long, position int")
 
 
 def _windows_around(selected: DataFrame, min_words: int) -> DataFrame:
@@ -105,11 +114,13 @@ def matching_windows(texts: DataFrame, min_words: int) -> DataFrame:
     the same selected position and match the same place give one row.
     """
     suffixes = materialise(sparse_suffixes(texts, min_words), "suffixes")
-    shared = suffixes.groupBy("a", "b").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    selected = suffixes.join(shared, ["a", "b"], "left_semi").groupBy("id").agg(F.collect_set("position").alias("positions"))
-    found = materialise(_windows_around(texts.join(selected, "id"), min_words), "windows")
-    first = found.groupBy("window").agg(F.min(F.struct("id", (F.col("position") - F.col("lead")).alias("start"))).alias("first"), F.max("id").alias("last"))
-    matched = found.join(first.where("first.id < last").select("window", "first"), "window").where("id > first.id")
+    shared = suffixes.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    selected = suffixes.join(shared, "run", "left_semi").groupBy("id").agg(F.collect_set("position").alias("positions"))
+    found = _windows_around(texts.join(selected, "id"), min_words)
+    # Windows are dealt once; the earliest of equal ones is passed on to the others where they are.
+    same = Window.partitionBy("window").orderBy("id", F.col("position") - F.col("lead"))
+    first = F.first(F.struct("id", (F.col("position") - F.col("lead")).alias("start"))).over(same)
+    matched = found.select("id", "position", "lead", first.alias("first")).where("id > first.id")
     return matched.select("id", "position", F.col("first.id").alias("other"), (F.col("first.start") + F.col("lead")).alias("other_position")).distinct()
 
 
@@ -157,7 +168,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     Returns the key, ``earlier`` (the key of a document that has the passage
     already), ``start`` and ``end`` in code points, and ``n_words``. The first
     document of a passage has no row for it. Words are compared exactly, white
-    space isn't. Keys are whole numbers; rows without one are left out. Null and short texts have no passage.
+    space isn't. Keys are whole numbers; rows without one are left out, and a row repeated exactly counts once. Null and short texts have no passage.
     """
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     matches = matching_windows(texts, min_words)
@@ -165,7 +176,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     own = pairs.join(texts, "id")
     both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
     found = both.select("id", "other", F.explode(_extend([F.col("text"), F.col("other_text"), F.col("pairs")], min_words)).alias("span"))
-    return found.select(F.col("id").alias(key), F.col("other").alias("earlier"), "span.*")
+    return found.select(F.col("id").alias(key), F.col("other").alias("earlier"), "span.*").distinct()
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 _END = "\n"  # stands for the end-of-word suffix; no byte is written as a line break
 _NEVER = 1 << 60
-_KEPT_PIECES = 200_000
+_KEPT_PIECES = 400_000
 
 
 def byte_characters() -> list[str]:

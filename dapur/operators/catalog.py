@@ -325,12 +325,14 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     )
     used = db.dining_tables.select(_fold(F.col("table_number")).alias("_key"), F.lit(True).alias("_used")).distinct()
     tabs = tabs.withColumn("_key", _fold(F.col("table_number"))).join(used, "_key", "left")
-    tabs = _with_first(tabs, "_key", "_rank", F.col("_ok") & (F.col("capacity") > 0) & F.col("_used").isNull())
+    tabs = _with_first(tabs, "_key", "_rank", F.col("_ok") & (F.col("capacity") > 0) & F.col("status").isin(*schemas.TABLE_STATUSES)
+                       & F.col("_used").isNull())
     tabs = tabs.withColumn(
         "reject_reason",
         F.when(~F.col("_ok"), F.lit("bad_body"))
         .when(F.col("table_number").isNull(), F.lit("missing_table_number"))
         .when(F.col("capacity").isNull() | (F.col("capacity") <= 0), F.lit("missing_capacity"))
+        .when(~F.col("status").isin(*schemas.TABLE_STATUSES), F.lit("bad_status"))
         .when(F.col("_used").isNotNull() | (F.col("_rank") > 1), F.lit("duplicate_table_number")),
     )
     new_tabs = next_ids(tabs.filter(F.col("reject_reason").isNull()), db.dining_tables)
@@ -396,6 +398,19 @@ def _refuse_broken_keys(db: PosTables, target: str, decided: DataFrame) -> DataF
         "reject_reason", F.when(refused, F.lit("duplicate_table_number")).otherwise(F.col("reject_reason")))
 
 
+def _typed(value: Column, field: str, kind: str) -> Column:
+    """A patched value in its column's type, null if it doesn't fit.
+
+    Availability takes any value: false, 0 and empty text mean no, all else yes.
+    """
+    text = F.trim(value)
+    if field == "is_available":
+        return F.when(value.isNotNull(), ~text.isin("false", "0", ""))
+    if field == "status":
+        return F.when(norm_status(value).isin(*schemas.TABLE_STATUSES), norm_status(value))
+    return text if kind == "string" else text.try_cast(kind)
+
+
 def patch_dimension(db: PosTables) -> BatchChange:
     """Partial updates of categories, dishes and tables.
 
@@ -403,14 +418,15 @@ def patch_dimension(db: PosTables) -> BatchChange:
     the stored value. A patch with no allowed field, an unknown id, or a
     value of the wrong type is refused. Patches on one row apply in
     (at, request_id) order, so the last non-null value of each field wins.
-    A dish can't move to an unknown category, nor a table take a number that is in use.
+    A dish can't move to an unknown category, nor a table take a number that is
+    in use; a number that another patch of the batch gives up stays in use until the next batch.
     """
     results, tables_out = [], {}
     for target, fields in PATCHABLE.items():
         table = TARGET_TABLE[target]
         reqs = catalog_of(db, target, "patch").withColumn("_ok", is_json_object("body"))
         raw = {f: json_field("body", f) for f in fields}
-        typed = {f: (F.trim(raw[f]) if t == "string" else F.trim(raw[f]).try_cast(t)) for f, t in fields.items()}
+        typed = {f: _typed(raw[f], f, t) for f, t in fields.items()}
         read = reqs.select(
             "request_id", "at", "_ok", json_integer("body", "id").alias("target_id"),
             *[typed[f].alias(f) for f in fields],
@@ -423,7 +439,7 @@ def patch_dimension(db: PosTables) -> BatchChange:
             "reject_reason",
             F.when(~F.col("_ok") | F.col("target_id").isNull(), F.lit("bad_body"))
             .when(F.col("_known").isNull(), F.lit("unknown_id"))
-            .when(F.size("fields") == 0, F.lit("empty_patch"))
+            .when(F.size("fields") == 0, F.lit("no_fields"))
             .when(F.size("_bad") > 0, F.lit("bad_value")),
         )
         decided = _refuse_broken_keys(db, target, decided)
@@ -435,8 +451,9 @@ def patch_dimension(db: PosTables) -> BatchChange:
             **{f: F.coalesce(F.col(f"_new_{f}"), F.col(f)).cast(stored.schema[f].dataType) for f in fields},
             "updated_at": F.coalesce(F.col("_at"), F.col("updated_at")),
         })
-        results.append(decided.select("request_id", F.lit(target).alias("target"), "target_id", "reject_reason",
-                                      "fields", "at"))
+        results.append(decided.select(
+            "request_id", F.lit(target).alias("target"), F.col("target_id").alias("id"), "reject_reason",
+            F.when(F.col("reject_reason").isNull(), F.col("fields")).alias("fields"), "at"))
     decided = results[0].unionByName(results[1]).unionByName(results[2])
     tables_out["quarantine"] = _quarantine(decided)
     return BatchChange(decided.drop("at"), tables_out)

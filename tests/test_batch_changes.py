@@ -216,7 +216,8 @@ def test_dimension_rows_and_patches(db):
         None, "duplicate_table_number", "duplicate_username")
     patched = by_request(catalog.patch_dimension(db).result)
     assert (patched[21]["reject_reason"], patched[22]["reject_reason"], patched[23]["reject_reason"]) == (
-        None, "empty_patch", "unknown_id")
+        None, "no_fields", "unknown_id")
+    assert (patched[21]["id"], patched[21]["fields"], patched[23]["fields"]) == (3, ["name"], None)
 
 
 def test_import_menu_csv(db):
@@ -241,3 +242,18 @@ def test_request_log_replay_accepts_or_rejects_each_request_once(db):
     new_order = [r for r in snapshot.pos_orders.collect() if r["id"] > 7 and r["order_type"] == "dine_in"][0]
     assert new_order["table_id"] is None
     assert {r["menu_item_id"] for r in snapshot.pos_order_lines.collect() if r["order_id"] == new_order["id"]} == {1}
+
+
+def test_patches_check_every_value(spark, tmp_path):
+    bodies = [("menu_items", {"id": 1, "price": " 9500.5 ", "is_available": 0, "category_id": "2"}), ("menu_items", {"id": 2, "price": "cheap", "name": "x"}),
+              ("menu_items", {"id": 2, "category_id": 77}), ("tables", {"id": 1, "status": " Reserved"}), ("tables", {"id": 1, "status": "burnt"}),
+              ("tables", {"id": 2, "table_number": " t01 "}), ("tables", {"id": "x"}), ("categories", {"id": 1, "name": None, "icon": "y"})]
+    log = [catalog_request(k, "2026-01-06 13:00:00", target, "patch", json.dumps(body)) for k, (target, body) in enumerate(bodies)]
+    change = catalog.patch_dimension(load_tables(spark, write_tables(spark, str(tmp_path), {"catalog_requests": log})))
+    got = by_request(change.result)
+    assert [got[k]["reject_reason"] for k in range(8)] == [
+        None, "bad_value", "unknown_category", None, "bad_value", "duplicate_table_number", "bad_body", "no_fields"]
+    assert got[0]["fields"] == ["category_id", "price", "is_available"] and got[6]["id"] is None
+    dish = change.tables["menu_dishes"].filter("id = 1").first()
+    assert (dish["price"], dish["is_available"], dish["category_id"]) == (D("9500.50"), False, 2)
+    assert change.tables["dining_tables"].filter("id = 1").first()["status"] == "reserved"

@@ -18,6 +18,7 @@ from dapur.functions.expr import dedupe_lines, norm_enum, norm_status
 from dapur.operators.batch import (BatchChange, changed_rows, first_per_key, last_at, last_value, next_ids, requested,
                                    with_values)
 from dapur.operators.ordering import assign_payment_numbers
+from dapur.runtime import cut_lineage
 from dapur.sources.requests import actions_of
 from dapur.sources.tables import PosTables
 
@@ -123,6 +124,7 @@ def _kitchen_step(db: PosTables, action: str, before: str, after: str, stamp: bo
             "at",
         )
     )
+    result = cut_lineage(result)  # every table below reads the same decisions
     started = result.filter(F.col("order_changed")).select(
         F.col("order_id").alias("id"), F.lit(after).alias("status"), F.col("at").alias("updated_at")
     )
@@ -163,6 +165,7 @@ def set_item_status(db: PosTables) -> BatchChange:
         .when(~F.coalesce(status.isin("pending", "preparing", "ready"), F.lit(False)), F.lit("bad_status"))
         .alias("reject_reason"),
     )
+    decided = cut_lineage(decided)
     ok = decided.filter(F.col("reject_reason").isNull())
     final = ok.groupBy("item_id").agg(
         last_value("status").alias("_new_status"),
@@ -206,6 +209,7 @@ def settle_payments(db: PosTables) -> BatchChange:
         .when(F.abs(F.col("amount") - F.col("_total")) > F.lit("0.01").cast("decimal(3,2)"), F.lit("amount_mismatch"))
         .alias("reject_reason"),
     )
+    decided = cut_lineage(decided)  # every table below reads the same decisions
     ok = decided.filter(F.col("reject_reason").isNull())
     numbers = assign_payment_numbers(db, ok)
     result = decided.join(numbers, "request_id", "left").select(

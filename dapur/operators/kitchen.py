@@ -94,6 +94,7 @@ def kitchen_queue(db: PosTables, as_of=None) -> DataFrame:
     lines = dedupe_lines(
         db.pos_order_lines.filter(norm_status("status").isin(*OPEN_FOR_KITCHEN))
         .select("id", "order_id", "menu_item_id", "quantity", "status", "notes")
+        .join(orders.select("order_id"), "order_id", "left_semi")
     )
     queue = (
         lines.join(orders, "order_id", "inner")

@@ -152,15 +152,10 @@ def order_details(db: PosTables, ids: Iterable[int] | None = None) -> DataFrame:
     dishes = db.menu_dishes.select(
         F.col("id").alias("menu_item_id"), F.col("name").alias("menu_name"), F.col("price").alias("menu_price")
     )
-    # Copies collapse in a map-side partial step before any shuffle, so a line repeated many
-    # times never lands whole in one task.
-    lines = dedupe_lines(
-        lines.select("id", "order_id", "menu_item_id", "quantity", "price", "subtotal", "status", "notes")
-    ).join(dishes, "menu_item_id", "inner")
-    items = nested_lines(
-        lines,
-        ["id", "menu_item_id", "quantity", "price", "subtotal", "status", "notes", "menu_name", "menu_price"],
-    )
+    # Copies of a line collapse in the set before the one shuffle by order.
+    lines = lines.select("id", "order_id", "menu_item_id", "quantity", "price", "subtotal", "status", "notes").join(dishes, "menu_item_id", "inner")
+    fields = ["id", "menu_item_id", "quantity", "price", "subtotal", "status", "notes", "menu_name", "menu_price"]
+    items = lines.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("items"))
     staff, tables = _names(db)
     joined = (
         orders.select("id", "order_number", "status", "order_type", "customer_name", "subtotal", "total",

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dapur.llm.prefilter import split_by_keys
 from dapur.llm.sampling import materialise
 from dapur.llm.wordhash import find_words, text_slices, windows
 
@@ -98,21 +99,49 @@ def _windows_around(selected: DataFrame, min_words: int) -> DataFrame:
     return selected.select("id", "text", "positions").mapInArrow(run, "window long, id long, position int, lead int")
 
 
-def matching_windows(texts: DataFrame, min_words: int) -> DataFrame:
+def matching_windows(texts: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
     """(id, position, other, other_position) of words in windows that an earlier document has too.
 
-    ``other`` is the earliest document with the same window. Windows that hold
+    Rows in ``copies`` (id and digest) are left out. ``other`` is the earliest document with the same window. Windows that hold
     the same selected position and match the same place give one row.
     """
-    suffixes = materialise(sparse_suffixes(texts, min_words), "suffixes")
+    some, others = split_by_keys(texts, copies, ["id", "digest"])
+    different = others.union(some.join(copies, ["id", "digest"], "left_anti").select(texts.columns))
+    suffixes = materialise(sparse_suffixes(different.select("id", "text"), min_words), "suffixes")
     shared = suffixes.groupBy("a", "b").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    selected = suffixes.join(shared, ["a", "b"], "left_semi").groupBy("id").agg(F.collect_set("position").alias("positions"))
-    found = materialise(_windows_around(texts.join(selected, "id"), min_words), "windows")
+    selected = materialise(suffixes.join(shared, ["a", "b"], "left_semi").groupBy("id").agg(F.collect_set("position").alias("positions")), "selected")
+    found = materialise(_windows_around(split_by_keys(texts, selected, ["id"])[0].join(selected, "id"), min_words), "windows")
     first = found.groupBy("window").agg(F.min(F.struct("id", (F.col("position") - F.col("lead")).alias("start"))).alias("first"), F.max("id").alias("last"))
     matched = found.join(first.where("first.id < last").select("window", "first"), "window").where("id > first.id")
     return matched.select("id", "position", F.col("first.id").alias("other"), (F.col("first.start") + F.col("lead")).alias("other_position")).distinct()
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """(id, digest, first) of every text that a document with a smaller id, ``first``, has as a whole."""
+    rows = materialise(texts.select("id", "digest"), "digests")
+    first = rows.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return materialise(rows.join(first.select("digest", "first"), "digest").where("id > first").select("id", "digest", "first").distinct(), "copies")
+
+
+def _whole(text: Column) -> Column:
+    """Span from the first to the last word of a text."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            parts = [np.zeros((3, 0), np.int32)]
+            for _, data, offsets in text_slices(column):
+                words = find_words(data, offsets)
+                chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                n = np.diff(words.firsts)
+                span = np.zeros((3, len(n)), np.int32)
+                span[0, n > 0] = (chars[words.starts[words.firsts[:-1][n > 0]]] - chars[offsets[:-1][n > 0]])
+                span[1, n > 0] = (chars[words.ends[words.firsts[1:][n > 0] - 1]] - chars[offsets[:-1][n > 0]])
+                span[2] = n
+                parts.append(span)
+            yield pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(parts, 1)], ["start", "end", "n_words"])
+
+    return F.arrow_udf(run, "start int, end int, n_words int").asNondeterministic()(text)
+
+
 def _extend(columns: list[Column], min_words: int) -> Column:
     """Spans of the first text that the second has too, grown from matching word positions."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int32())]))
@@ -159,13 +188,18 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     document of a passage has no row for it. Words are compared exactly, white
     space isn't. Keys are whole numbers; rows without one are left out, and a row repeated exactly counts once. Null and short texts have no passage.
     """
-    texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    matches = matching_windows(texts, min_words)
+    texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.unhex(F.md5(text)).alias("digest"))
+    copies = later_copies(texts)
+    matches = matching_windows(texts, copies, min_words)
     pairs = materialise(matches.groupBy("id", "other").agg(F.collect_list(F.struct("position", "other_position")).alias("pairs")), "matches")
-    own = pairs.join(texts, "id")
-    both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
+    own = pairs.join(split_by_keys(texts, pairs, ["id"])[0].select("id", "text"), "id")
+    others = texts.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
+    both = own.join(split_by_keys(others, pairs, ["other"])[0], "other")
     found = both.select("id", "other", F.explode(_extend([F.col("text"), F.col("other_text"), F.col("pairs")], min_words)).alias("span"))
-    return found.select(F.col("id").alias(key), F.col("other").alias("earlier"), "span.*").distinct()
+    whole = split_by_keys(texts, copies, ["id", "digest"])[0].select("id", "digest", _whole(F.col("text")).alias("span")).where(F.col("span.n_words") >= min_words)
+    equal = whole.join(copies, ["id", "digest"]).select("id", "first", "span")
+    return found.union(equal).select(F.col("id").alias(key), F.col("other").alias("earlier"), "span.*").distinct()
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -15,35 +15,11 @@ from pyspark.sql import functions as F
 
 from dapur import schemas
 from dapur.functions.expr import dedupe_lines, norm_status
-from dapur.operators.batch import BatchChange, first_per_key, last_value, next_ids, with_values
-from dapur.sources.menu_csv import import_menu_csv
-from dapur.sources.requests import catalog_of, is_json_object, json_field, json_integer
+from dapur.operators.batch import BatchChange, first_per_key, next_ids, with_values
+from dapur.operators.catalog_log import apply_catalog_requests
+from dapur.sources.requests import body_money, body_text, catalog_of, folded, is_json_object, json_field, json_integer
 from dapur.sources.tables import PosTables
 
-# Fields a patch may change, per target table.
-PATCHABLE = {
-    "categories": {"name": "string", "description": "string"},
-    "menu_items": {"name": "string", "category_id": "bigint", "price": "decimal(10,2)", "description": "string",
-                   "image_url": "string", "is_available": "boolean"},
-    "tables": {"table_number": "string", "capacity": "int", "location": "string", "status": "string",
-               "qr_code": "string"},
-}
-TARGET_TABLE = {"categories": "menu_categories", "menu_items": "menu_dishes", "tables": "dining_tables",
-                "users": "staff", "settings": "pos_settings"}
-
-
-def _text(name: str) -> Column:
-    """A trimmed body field, null when absent or empty."""
-    v = F.trim(json_field("body", name))
-    return F.when(v != "", v)
-
-
-def _money(name: str) -> Column:
-    """A body field as an exact number, any numeric notation; null when absent, not numeric or beyond 28 digits."""
-    v = F.trim(json_field("body", name))
-    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), v.try_cast("decimal(38,10)"))
-
-
 def _quarantine(decided: DataFrame) -> DataFrame:
     return decided.filter(F.col("reject_reason").isNotNull()).select("request_id", "at", "reject_reason")
 
@@ -65,10 +41,10 @@ def add_menu_items(db: PosTables) -> BatchChange:
     avail = json_field("body", "is_available")
     read = reqs.select(
         "request_id", "at", "_ok", has_id.alias("_has_id"),
-        _text("name").alias("name"), json_integer("body", "category_id").alias("_cid"),
-        F.lower(_text("category")).alias("_cname"), _money("price").alias("_price"),
+        body_text("name").alias("name"), json_integer("body", "category_id").alias("_cid"),
+        F.lower(body_text("category")).alias("_cname"), body_money("price").alias("_price"),
         F.when(avail.isNull(), F.lit(True)).otherwise(avail.try_cast("boolean")).alias("is_available"),
-        _text("description").alias("description"), _text("image_url").alias("image_url"),
+        body_text("description").alias("description"), body_text("image_url").alias("image_url"),
     )
     j = read.join(by_id, "_cid", "left").join(by_name, "_cname", "left")
     category_id = F.when(F.col("_has_id"), F.when(F.col("_cat_known"), F.col("_cid"))).otherwise(F.col("_name_id"))
@@ -94,31 +70,6 @@ def add_menu_items(db: PosTables) -> BatchChange:
     return BatchChange(result, {"menu_dishes": new_dishes, "quarantine": _quarantine(decided)})
 
 
-def add_imported_dishes(db: PosTables) -> BatchChange:
-    """Append the accepted lines of uploaded menu files; an upload without any is refused.
-
-    Ids follow the table's highest one, spaced by the longest upload of the batch.
-    """
-    uploads = catalog_of(db, "menu_items", "import")
-    lines = import_menu_csv(db)
-    good = lines.filter(F.col("reject_reason").isNull())
-    counts = good.groupBy("request_id").agg(F.count(F.lit(1)).alias("dishes_added"))
-    decided = uploads.join(counts, "request_id", "left").select(
-        "request_id", "at", F.coalesce("dishes_added", F.lit(0)).alias("dishes_added"),
-        F.when(~is_json_object("body"), F.lit("bad_body")).when(F.col("dishes_added").isNull(), F.lit("no_valid_line")).alias("reject_reason"))
-    top = db.menu_dishes.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    spacing = good.agg(F.coalesce(F.max("line_no"), F.lit(1)).cast("bigint").alias("_spacing"))
-    new = good.join(uploads.select("request_id", "at"), "request_id").crossJoin(top).crossJoin(spacing)
-    values = {
-        "id": F.col("_top") + F.col("request_id") * F.col("_spacing") + F.col("line_no"),
-        **{c: F.col(c) for c in ("category_id", "name", "description", "price")},
-        "is_available": F.lit(True), "is_featured": F.lit(False), "preparation_time": F.lit(15), "spicy_level": F.lit("none"),
-        "created_at": F.col("at"), "updated_at": F.col("at"),
-    }
-    dishes = new.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.ALL_TABLES["menu_dishes"].fields])
-    return BatchChange(decided.drop("at"), {"menu_dishes": dishes, "quarantine": _quarantine(decided)})
-
-
 def _delete_requests(db: PosTables, target: str) -> DataFrame:
     reqs = catalog_of(db, target, "delete")
     return reqs.select(
@@ -273,10 +224,6 @@ def merge_settings(db: PosTables, defaults: DataFrame | Iterable[tuple[str, str,
     })
 
 
-def _fold(c: Column) -> Column:
-    return F.lower(F.trim(c))
-
-
 def _with_first(df: DataFrame, key: str, flag: str, eligible: Column) -> DataFrame:
     """Add ``flag``: 1 for the first eligible request (by at, request_id) of its key, 2 for others.
 
@@ -303,8 +250,8 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     tables_out = {}
     # Categories.
     cats = catalog_of(db, "categories", "add").withColumn("_ok", is_json_object("body")).select(
-        "request_id", "at", "_ok", _text("name").alias("name"), _text("description").alias("description"),
-        _text("icon").alias("icon"),
+        "request_id", "at", "_ok", body_text("name").alias("name"), body_text("description").alias("description"),
+        body_text("icon").alias("icon"),
     )
     cats = cats.withColumn(
         "reject_reason",
@@ -319,12 +266,12 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
                  .select("request_id", F.lit("categories").alias("target"), "reject_reason", "new_id", "at"))
     # Dining tables.
     tabs = catalog_of(db, "tables", "add").withColumn("_ok", is_json_object("body")).select(
-        "request_id", "at", "_ok", _text("table_number").alias("table_number"),
-        json_integer("body", "capacity").cast("int").alias("capacity"), _text("location").alias("location"),
-        F.coalesce(norm_status(_text("status")), F.lit("available")).alias("status"), _text("qr_code").alias("qr_code"),
+        "request_id", "at", "_ok", body_text("table_number").alias("table_number"),
+        json_integer("body", "capacity").cast("int").alias("capacity"), body_text("location").alias("location"),
+        F.coalesce(norm_status(body_text("status")), F.lit("available")).alias("status"), body_text("qr_code").alias("qr_code"),
     )
-    used = db.dining_tables.select(_fold(F.col("table_number")).alias("_key"), F.lit(True).alias("_used")).distinct()
-    tabs = tabs.withColumn("_key", _fold(F.col("table_number"))).join(used, "_key", "left")
+    used = db.dining_tables.select(folded(F.col("table_number")).alias("_key"), F.lit(True).alias("_used")).distinct()
+    tabs = tabs.withColumn("_key", folded(F.col("table_number"))).join(used, "_key", "left")
     tabs = _with_first(tabs, "_key", "_rank", F.col("_ok") & (F.col("capacity") > 0) & F.col("status").isin(*schemas.TABLE_STATUSES)
                        & F.col("_used").isNull())
     tabs = tabs.withColumn(
@@ -344,13 +291,13 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
                  .select("request_id", F.lit("tables").alias("target"), "reject_reason", "new_id", "at"))
     # Staff.
     users = catalog_of(db, "users", "add").withColumn("_ok", is_json_object("body")).select(
-        "request_id", "at", "_ok", _text("username").alias("username"), _text("email").alias("email"),
-        _text("full_name").alias("full_name"), F.coalesce(norm_status(_text("role")), F.lit("cashier")).alias("role"),
-        _text("phone").alias("phone"),
+        "request_id", "at", "_ok", body_text("username").alias("username"), body_text("email").alias("email"),
+        body_text("full_name").alias("full_name"), F.coalesce(norm_status(body_text("role")), F.lit("cashier")).alias("role"),
+        body_text("phone").alias("phone"),
     )
     for key in ("username", "email"):
-        taken = db.staff.select(_fold(F.col(key)).alias(f"_{key}"), F.lit(True).alias(f"_{key}_used")).distinct()
-        users = users.withColumn(f"_{key}", _fold(F.col(key))).join(taken, f"_{key}", "left")
+        taken = db.staff.select(folded(F.col(key)).alias(f"_{key}"), F.lit(True).alias(f"_{key}_used")).distinct()
+        users = users.withColumn(f"_{key}", folded(F.col(key))).join(taken, f"_{key}", "left")
     valid = (F.col("_ok") & F.col("username").isNotNull() & F.col("email").isNotNull() & F.col("role").isin(*schemas.STAFF_ROLES)
              & F.col("_username_used").isNull() & F.col("_email_used").isNull())
     users = _with_first(users, "_username", "_username_rank", valid)
@@ -378,86 +325,21 @@ def add_dimension_rows(db: PosTables) -> BatchChange:
     return BatchChange(decided.drop("at"), tables_out)
 
 
-def _refuse_broken_keys(db: PosTables, target: str, decided: DataFrame) -> DataFrame:
-    """Refuse patches that name an unknown category or a table number that another table has or takes first."""
-    passed = F.col("reject_reason").isNull()
-    if target == "menu_items":
-        categories = db.menu_categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_category"))
-        refused = passed & F.col("category_id").isNotNull() & F.col("_category").isNull()
-        return decided.join(categories, "category_id", "left").withColumn(
-            "reject_reason", F.when(refused, F.lit("unknown_category")).otherwise(F.col("reject_reason")))
-    if target != "tables":
-        return decided
-    numbers = db.dining_tables.groupBy(_fold(F.col("table_number")).alias("_number")).agg(F.min("id").alias("_holder"))
-    keyed = decided.withColumn("_number", _fold(F.col("table_number"))).join(numbers, "_number", "left")
-    free = passed & (F.col("_holder").isNull() | (F.col("_holder") == F.col("target_id")))
-    takers = keyed.filter(free & F.col("_number").isNotNull()).groupBy("_number").agg(
-        F.min(F.struct("at", "request_id", "target_id"))["target_id"].alias("_taker"))
-    refused = passed & F.col("_number").isNotNull() & ~(free & (F.col("_taker") == F.col("target_id")))
-    return keyed.join(takers, "_number", "left").withColumn(
-        "reject_reason", F.when(refused, F.lit("duplicate_table_number")).otherwise(F.col("reject_reason")))
-
-
-def _typed(value: Column, field: str, kind: str) -> Column:
-    """A patched value in its column's type, null if it doesn't fit.
-
-    Availability takes any value: false, 0 and empty text mean no, all else yes.
-    """
-    text = F.trim(value)
-    if field == "is_available":
-        return F.when(value.isNotNull(), ~text.isin("false", "0", ""))
-    if field == "status":
-        return F.when(norm_status(value).isin(*schemas.TABLE_STATUSES), norm_status(value))
-    return text if kind == "string" else text.try_cast(kind)
-
-
 def patch_dimension(db: PosTables) -> BatchChange:
     """Partial updates of categories, dishes and tables.
 
     Only the target's allowed fields count; a null or absent field leaves
     the stored value. A patch with no allowed field, an unknown id, or a
-    value of the wrong type is refused. Patches on one row apply in
-    (at, request_id) order, so the last non-null value of each field wins.
-    A dish can't move to an unknown category, nor a table take a number that is
-    in use; a number that another patch of the batch gives up stays in use until the next batch.
+    value of the wrong type is refused. Patches apply in (at, request_id)
+    order, so the last non-null value of each field wins. A dish can't move to
+    an unknown category, nor a table take a number that another table has at that time.
     """
-    results, tables_out = [], {}
-    for target, fields in PATCHABLE.items():
-        table = TARGET_TABLE[target]
-        reqs = catalog_of(db, target, "patch").withColumn("_ok", is_json_object("body"))
-        raw = {f: json_field("body", f) for f in fields}
-        typed = {f: _typed(raw[f], f, t) for f, t in fields.items()}
-        read = reqs.select(
-            "request_id", "at", "_ok", json_integer("body", "id").alias("target_id"),
-            *[typed[f].alias(f) for f in fields],
-            F.array_compact(F.array(*[F.when(raw[f].isNotNull(), F.lit(f)) for f in fields])).alias("fields"),
-            F.array_compact(F.array(*[F.when(raw[f].isNotNull() & typed[f].isNull(), F.lit(f)) for f in fields]))
-            .alias("_bad"),
-        )
-        known = db[table].select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
-        decided = read.join(known, "target_id", "left").withColumn(
-            "reject_reason",
-            F.when(~F.col("_ok") | F.col("target_id").isNull(), F.lit("bad_body"))
-            .when(F.col("_known").isNull(), F.lit("unknown_id"))
-            .when(F.size("fields") == 0, F.lit("no_fields"))
-            .when(F.size("_bad") > 0, F.lit("bad_value")),
-        )
-        decided = _refuse_broken_keys(db, target, decided)
-        ok = decided.filter(F.col("reject_reason").isNull())
-        final = ok.groupBy("target_id").agg(*[last_value(f).alias(f"_new_{f}") for f in fields],
-                                            F.max("at").alias("_at"))
-        stored = db[table].join(final.withColumnRenamed("target_id", "id"), "id", "left")
-        tables_out[table] = with_values(stored, db[table].columns, {
-            **{f: F.coalesce(F.col(f"_new_{f}"), F.col(f)).cast(stored.schema[f].dataType) for f in fields},
-            "updated_at": F.coalesce(F.col("_at"), F.col("updated_at")),
-        })
-        results.append(decided.select(
-            "request_id", F.lit(target).alias("target"), F.col("target_id").alias("id"), "reject_reason",
-            F.when(F.col("reject_reason").isNull(), F.col("fields")).alias("fields"), "at"))
-    decided = results[0].unionByName(results[1]).unionByName(results[2])
-    tables_out["quarantine"] = _quarantine(decided)
-    return BatchChange(decided.drop("at"), tables_out)
+    patches = db.catalog_requests.filter((norm_status("op") == "patch") & norm_status("target").isin(*schemas.PATCHABLE))
+    day = apply_catalog_requests(db.replace(catalog_requests=patches))
+    tables = {schemas.TARGET_TABLE[target]: day.db[schemas.TARGET_TABLE[target]] for target in schemas.PATCHABLE}
+    return BatchChange(day.requests.select("request_id", "target", "id", "reject_reason", "fields"),
+                       {**tables, "quarantine": _quarantine(day.requests)})
 
 
-__all__ = ["add_dimension_rows", "add_imported_dishes", "add_menu_items", "delete_categories", "delete_menu_items", "delete_tables",
+__all__ = ["add_dimension_rows", "add_menu_items", "delete_categories", "delete_menu_items", "delete_tables",
            "merge_settings", "patch_dimension"]

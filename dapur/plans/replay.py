@@ -1,103 +1,59 @@
 """Replay a day's request log against a snapshot, producing the next snapshot.
 
-Catalog requests are applied family by family (new dimension rows, new
-dishes, patches, deletions, settings), each key seeing its requests in
-(at, request_id) order. New orders see the catalog as it stood at their own
+Catalog requests take effect in time order (``catalog_log``), settings by the
+last update of each key. New orders see the catalog as it stood at their own
 time: dish and table existence is resolved with an as-of join on the
 catalog's additions and deletions, and a dish or table deleted later still
 cascades to the new orders' lines and table references. The other order
 actions take effect in time order on the resulting snapshot (``service_day``).
-Each step's changed tables are materialised in the shared checkpoint folder before the next step reads
+Decisions and small tables are materialised in the shared checkpoint folder before the next step reads
 them, so the plan stays short and a lost executor only repeats one step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dapur import schemas
-from dapur.operators import catalog, ordering
-from dapur.operators.batch import BatchChange
+from dapur.operators import ordering
+from dapur.operators.batch import with_values
+from dapur.operators.catalog import merge_settings
+from dapur.operators.catalog_log import apply_catalog_requests
 from dapur.plans.service_day import carry_out
 from dapur.runtime import cut_lineage
 from dapur.sources.tables import PosTables
 
-# Catalog steps and how their output tables relate to the snapshot:
-# "append" adds rows, "replace" is the whole new table.
-STEPS: list[tuple[str, str, Callable[[PosTables], BatchChange], dict[str, str]]] = [
-    ("catalog", "add_dimension_rows", catalog.add_dimension_rows,
-     {"menu_categories": "append", "dining_tables": "append", "staff": "append"}),
-    ("catalog", "add_menu_items", catalog.add_menu_items, {"menu_dishes": "append"}),
-    ("catalog", "import_menu_csv", catalog.add_imported_dishes, {"menu_dishes": "append"}),
-    ("catalog", "patch_dimension", catalog.patch_dimension,
-     {"menu_categories": "replace", "menu_dishes": "replace", "dining_tables": "replace"}),
-    ("catalog", "delete_categories", catalog.delete_categories, {"menu_categories": "replace"}),
-    ("catalog", "delete_menu_items", catalog.delete_menu_items,
-     {"menu_dishes": "replace", "pos_order_lines": "replace"}),
-    ("catalog", "delete_tables", catalog.delete_tables, {"dining_tables": "replace", "pos_orders": "replace"}),
-    ("catalog", "merge_settings", catalog.merge_settings, {"pos_settings": "replace"}),
-]
-
-
-DIMENSIONS = ("menu_categories", "menu_dishes", "dining_tables", "staff", "pos_settings")
-
-
-def _merge(current: DataFrame, rows: DataFrame, how: str, table: str) -> DataFrame:
-    cols = [f.name for f in schemas.ALL_TABLES[table].fields]
-    if how == "append":
-        return current.select(*cols).unionByName(rows.select(*cols))
-    return rows.select(*cols)
-
-
-def _settled(change: BatchChange) -> BatchChange:
-    """Materialise a step's per-request decisions (one small row per request) once.
-
-    The outcomes, the catalog events and the fold all read them, so they are
-    computed a single time instead of once per reader.
-    """
-    change.result = cut_lineage(change.result)
-    if "requests" in change.tables:
-        change.tables["requests"] = cut_lineage(change.tables["requests"])
-    return change
+CATALOG_STEPS = {"add": "add_dimension_rows", "import": "import_menu_csv", "patch": "patch_dimension"}
+DISH_STEPS = {"add": "add_menu_items"}
+DELETE_STEPS = {"categories": "delete_categories", "menu_items": "delete_menu_items", "tables": "delete_tables"}
+ORDER_STEPS = {"create": "place_orders", "update": "update_orders", "cancel": "cancel_orders", "item_status": "set_item_status",
+               "pay": "settle_payments"}
 
 
-def _outcomes(step: str, source: str, result: DataFrame) -> DataFrame:
-    rid = F.col("request_id") if "request_id" in result.columns else F.lit(None).cast("bigint")
-    reason = F.col("reject_reason") if "reject_reason" in result.columns else F.lit(None).cast("string")
-    return result.select(F.lit(source).alias("source"), F.lit(step).alias("step"),
-                         rid.alias("request_id"), reason.alias("reject_reason"))
+def _named(steps: dict[str, str], key: str) -> Column:
+    """The job that carries out a kind of request; null for other kinds."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in steps.items() for x in pair]), F.col(key))
 
 
-def _catalog_events(db: PosTables, changes: dict[str, BatchChange]) -> DataFrame:
+def _catalog_events(log: DataFrame) -> DataFrame:
     """Additions and deletions of dishes and tables with the time of their request."""
-    at = db.catalog_requests.select("request_id", "at")
-
-    def deleted(step: str, col: str, kind: str) -> DataFrame:
-        rows = changes[step].result.filter(F.col("reject_reason").isNull()).join(at, "request_id")
-        return rows.select(F.lit(kind).alias("kind"), F.col(col).alias("key"), "at", F.lit(False).alias("exists"))
+    kind = F.when(F.col("target") == "menu_items", "dish").when(F.col("target") == "tables", "table")
+    return log.filter(F.col("accepted") & kind.isNotNull() & (F.col("op") != "patch")).select(
+        kind.alias("kind"), F.col("id").alias("key"), "at", (F.col("op") != "delete").alias("exists"))
 
-    def added(step: str, table: str, kind: str) -> DataFrame:
-        rows = changes[step].tables[table]
-        return rows.select(F.lit(kind).alias("kind"), F.col("id").alias("key"), F.col("created_at").alias("at"),
-                           F.lit(True).alias("exists"))
 
-    return (added("add_menu_items", "menu_dishes", "dish")
-            .unionByName(added("import_menu_csv", "menu_dishes", "dish"))
-            .unionByName(added("add_dimension_rows", "dining_tables", "table"))
-            .unionByName(deleted("delete_menu_items", "dish_id", "dish"))
-            .unionByName(deleted("delete_tables", "table_id", "table")))
-
-
-ORDER_STEPS = {"create": "place_orders", "update": "update_orders", "cancel": "cancel_orders", "item_status": "set_item_status",
-               "pay": "settle_payments"}
+def _without_deleted(db: PosTables, events: DataFrame) -> PosTables:
+    """Stored order lines lose deleted dishes, and stored orders lose deleted tables."""
+    gone = lambda kind: events.filter((F.col("kind") == kind) & ~F.col("exists")).select(F.col("key").alias("_gone"))
+    lines = db.pos_order_lines.join(gone("dish"), F.col("menu_item_id") == F.col("_gone"), "left_anti")
+    orders = db.pos_orders.join(gone("table"), F.col("table_id") == F.col("_gone"), "left")
+    return db.replace(pos_order_lines=lines, pos_orders=with_values(
+        orders, db.pos_orders.columns, {"table_id": F.when(F.col("_gone").isNull(), F.col("table_id"))}))
 
 
-def _enter(db: PosTables, before: PosTables, changes: dict[str, BatchChange]) -> ordering.OrderEntry:
+def _enter(db: PosTables, before: PosTables, events: DataFrame) -> ordering.OrderEntry:
     """New orders checked against the catalog as of their time, with later deletions cascaded."""
-    events = cut_lineage(_catalog_events(before, changes))
     placing = db.replace(menu_dishes=before.menu_dishes, dining_tables=before.dining_tables)
     entry = ordering.enter_orders(placing, catalog_events=events)
     entry.lines = entry.lines.join(db.menu_dishes.select(F.col("id").alias("menu_item_id")), "menu_item_id", "left_semi")
@@ -109,31 +65,27 @@ def _enter(db: PosTables, before: PosTables, changes: dict[str, BatchChange]) ->
 def apply_request_log(db: PosTables) -> tuple[DataFrame, PosTables]:
     """Apply every request of the logs; returns the per-request outcomes and the next snapshot.
 
-    Catalog requests apply first, family by family. New orders are then
+    Catalog requests apply first, in time order. New orders are then
     checked against the dishes and tables as they stood at each request's
     time (an as-of join on the catalog's additions and deletions), with
     later deletions cascaded to them. All order actions then take effect in
-    time order on that snapshot (``service_day``).
+    time order on that snapshot (``service_day``). Whether a table may be
+    deleted depends on the orders stored before the day.
     """
     before = db
-    outcomes, changes = [], {}
-    for source, step, op, kinds in STEPS:
-        change = changes[step] = _settled(op(db))
-        outcomes.append(_outcomes(step, source, change.tables.get("requests", change.result)))
-        # Small dimension tables are materialised after each step so later steps start from
-        # short plans; the fact tables stay lazy until they are written.
-        db = db.replace(**{
-            t: cut_lineage(_merge(db[t], change.tables[t], how, t)) if t in DIMENSIONS
-            else _merge(db[t], change.tables[t], how, t)
-            for t, how in kinds.items()
-        })
-    day = carry_out(db, entry=_enter(db, before, changes))
-    result = day.requests.select(F.lit("order").alias("source"), F.coalesce(
-        F.element_at(F.create_map(*[F.lit(x) for pair in ORDER_STEPS.items() for x in pair]), F.col("action")), "action").alias("step"),
-        "request_id", "reject_reason")
-    for o in outcomes:
-        result = result.unionByName(o)
-    return result, day.db
+    catalog = apply_catalog_requests(db)
+    settings = merge_settings(db)
+    events = cut_lineage(_catalog_events(catalog.log))
+    small = {name: cut_lineage(catalog.db[name]) for name in ("menu_categories", "menu_dishes", "dining_tables", "staff")}
+    db = _without_deleted(db.replace(**small, pos_settings=settings.tables["pos_settings"]), events)
+    day = carry_out(db, entry=_enter(db, before, events))
+    dish_step = F.when(F.col("target") == "menu_items", _named(DISH_STEPS, "op"))
+    delete_step = F.when(F.col("op") == "delete", _named(DELETE_STEPS, "target"))
+    result = day.requests.select(
+        F.lit("order").alias("source"), F.coalesce(_named(ORDER_STEPS, "action"), "action").alias("step"), "request_id", "reject_reason")
+    result = result.union(catalog.requests.select(
+        F.lit("catalog"), F.coalesce(dish_step, delete_step, _named(CATALOG_STEPS, "op"), "op"), "request_id", "reject_reason"))
+    return result.union(settings.tables["requests"].select(F.lit("catalog"), F.lit("merge_settings"), "request_id", "reject_reason")), day.db
 
 
 def write_snapshot(db: PosTables, out: str) -> None:

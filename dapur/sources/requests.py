@@ -45,6 +45,35 @@ def json_integer(body: str | Column, name: str) -> Column:
     return F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("bigint"))
 
 
+def body_text(name: str) -> Column:
+    """A trimmed body field, null when absent or empty."""
+    v = F.trim(json_field("body", name))
+    return F.when(v != "", v)
+
+
+def body_money(name: str) -> Column:
+    """A body field as an exact number, any numeric notation; null when absent, not numeric or beyond 28 digits."""
+    v = F.trim(json_field("body", name))
+    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), v.try_cast("decimal(38,10)"))
+
+
+def folded(c: Column) -> Column:
+    return F.lower(F.trim(c))
+
+
+def patched_value(value: Column, field: str, kind: str) -> Column:
+    """A patched value in its column's type, null if it doesn't fit.
+
+    Availability takes any value: false, 0 and empty text mean no, all else yes.
+    """
+    text = F.trim(value)
+    if field == "is_available":
+        return F.when(value.isNotNull(), ~text.isin("false", "0", ""))
+    if field == "status":
+        return F.when(norm_status(value).isin(*schemas.TABLE_STATUSES), norm_status(value))
+    return text if kind == "string" else text.try_cast(kind)
+
+
 def actions_of(db: PosTables, action: str) -> DataFrame:
     """Order actions of one kind (action compared trimmed and lower-cased)."""
     return db.order_actions.filter(norm_status("action") == action)
